@@ -286,3 +286,23 @@ UNION ALL
 SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
        sum(f1 * support) / sum(support), sum(support), max(accuracy) FROM f
 """
+
+KERNEL_DENSITY_SQL = f"""
+WITH clean AS ({CLEANED_ADVERTS_SQL}),
+long AS ({_unpivot_sql("clean", CLASS_NUMERIC_COLUMNS, ["brand"])}),
+st AS (
+  SELECT "column", brand, count(value) AS n, stddev_samp(value) AS sd, min(value) AS mn, max(value) AS mx
+  FROM long WHERE value IS NOT NULL GROUP BY "column", brand HAVING stddev_samp(value) > 0
+),
+bw AS (SELECT *, sd * pow(n, -0.2) AS h FROM st),
+grid AS (
+  SELECT "column", brand, n, h, p AS point,
+         (mn - 3 * h) + p * ((mx + 3 * h) - (mn - 3 * h)) / 199 AS x
+  FROM bw, range(200) t(p)
+)
+SELECT g."column", g.brand, CAST(g.point AS INTEGER) AS point, g.x,
+       sum(exp(-0.5 * pow((g.x - l.value) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density,
+       g.h AS bandwidth
+FROM grid g JOIN long l ON l."column" = g."column" AND l.brand = g.brand AND l.value IS NOT NULL
+GROUP BY g."column", g.brand, g.point, g.x, g.n, g.h
+"""

@@ -452,3 +452,69 @@ SELECT b.bag, t."index", t.label FROM t, b, mino WHERE t.label = mino.ml
 
 
 BALANCED_BAGS_SQL = _bags_sql(SEED, BAGS)
+
+DECODED_NAMES_SQL = f"""
+SELECT "index", brand AS brand_name, kilometer AS kilometer_name, postalCode AS postal_name
+FROM ({BANDED_ADVERTS_SQL})
+"""
+
+LABELLED_FEATURES_SQL = f"""
+WITH enc AS ({ENCODED_LISTINGS_SQL}), banded AS ({BANDED_ADVERTS_SQL})
+SELECT e."index",
+       [{", ".join(f'CAST(e."{c}" AS DOUBLE)' for c in FEATURES)}] AS features,
+       CAST(b.brand = 'Premium brand' AS INTEGER) AS label
+FROM enc e JOIN banded b ON b."index" = e."index"
+WHERE b.brand IN ('Other brand', 'Premium brand')
+"""
+
+STANDARDIZED_FEATURES_SQL = f"""
+WITH f AS ({LABELLED_FEATURES_SQL}), s AS ({STRATIFIED_SPLIT_SQL}),
+j AS (SELECT f."index", s.split, f.label, {", ".join(f"f.features[{i + 1}] AS x{i}" for i in range(len(FEATURES)))}
+      FROM f JOIN s ON s."index" = f."index"),
+m AS (SELECT {", ".join(f"avg(x{i}) AS m{i}, CASE WHEN coalesce(stddev_pop(x{i}), 0) > 0 THEN stddev_pop(x{i}) ELSE 1 END AS s{i}" for i in range(len(FEATURES)))}
+      FROM j WHERE split = 'train')
+SELECT j."index", j.split, [{", ".join(f"(x{i} - m{i}) / s{i}" for i in range(len(FEATURES)))}] AS features, j.label
+FROM j, m
+"""
+
+_CLEAN_TEXT_ROWS = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", "{c}" AS value FROM src"""
+    for c in CLEAN_TEXT_COLUMNS
+)
+
+
+def _shares_sql(stage: str, source: str) -> str:
+    return f"""SELECT '{stage}' AS stage, "column", value, count(*) AS count,
+       count(*) / sum(count(*)) OVER (PARTITION BY "column") AS share
+FROM (WITH src AS ({source}) {_CLEAN_TEXT_ROWS}) WHERE value IS NOT NULL GROUP BY "column", value"""
+
+
+TEXT_SHARES_BY_STAGE_SQL = (
+    _shares_sql("cleaned", CLEANED_ADVERTS_SQL) + "\nUNION ALL\n" + _shares_sql("imputed", IMPUTED_ADVERTS_SQL)
+)
+
+_EXTENT_ROWS = " UNION ALL ".join(
+    (
+        f"""SELECT brand, '{c}' AS "column",
+       arg_min("{c}", lv_{c}.level) AS min, arg_max("{c}", lv_{c}.level) AS max
+       FROM banded b LEFT JOIN band_edges lv_{c} ON lv_{c}.variable = '{c}' AND lv_{c}.label = b."{c}"
+       WHERE "{c}" IS NOT NULL GROUP BY brand"""
+        if c in BANDED_COLUMNS
+        else f"""SELECT brand, '{c}' AS "column", CAST(min("{c}") AS VARCHAR) AS min, CAST(max("{c}") AS VARCHAR) AS max
+       FROM banded WHERE "{c}" IS NOT NULL GROUP BY brand"""
+    )
+    for c in SUMMARY_COLUMNS
+)
+_NUMERIC_ROWS = " UNION ALL ".join(
+    f"""SELECT brand, '{c}' AS "column", avg(CAST("{c}" AS DOUBLE)) AS mean,
+       quantile_cont(CAST("{c}" AS DOUBLE), 0.5) AS median, stddev_samp(CAST("{c}" AS DOUBLE)) AS std
+       FROM banded WHERE "{c}" IS NOT NULL GROUP BY brand"""
+    for c in IMPUTED_NUMERIC
+)
+CLASS_SUMMARY_TEXT_SQL = f"""
+WITH banded AS ({BANDED_ADVERTS_SQL}),
+ext AS ({_EXTENT_ROWS}),
+num AS ({_NUMERIC_ROWS})
+SELECT e.brand, e."column", n.mean, n.median, n.std, e.min, e.max
+FROM ext e LEFT JOIN num n ON n.brand IS NOT DISTINCT FROM e.brand AND n."column" = e."column"
+"""

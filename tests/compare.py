@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):

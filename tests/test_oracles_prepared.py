@@ -38,3 +38,25 @@ SAMPLING_CASES = [
 def test_sampling_matches_sql(spark, fn, sql):
     root = data_root("sf0.01")
     assert_same_rows(fn(spark, root), duck(root), sql)
+
+
+MORE_CASES = [
+    (prepared.label_decode, prepared.DECODED_NAMES_SQL),
+    (prepared.features_and_label, prepared.LABELLED_FEATURES_SQL),
+    (prepared.standardize, prepared.STANDARDIZED_FEATURES_SQL),
+    (prepared.frequency_tables_cleaned, prepared.TEXT_SHARES_BY_STAGE_SQL),
+    (prepared.group_summary, prepared.CLASS_SUMMARY_TEXT_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", MORE_CASES, ids=[f.__name__ for f, _ in MORE_CASES])
+def test_more_matches_sql(spark, fn, sql):
+    root = data_root("sf0.01")
+    assert_same_rows(fn(spark, root), duck(root), sql)
+
+
+def test_class_density_matches_sql(spark):
+    from tabkit.plans import cleaned
+
+    root = data_root("sf0.01")
+    assert_same_rows(cleaned.class_density_cleaned(spark, root), duck(root), cleaned.KERNEL_DENSITY_SQL, rel=1e-7)
