@@ -16,7 +16,7 @@ from tabkit.operators import cleaning, profile
 from tabkit.operators.classes import class_density, class_summary, correlation_matrix
 from tabkit.operators.metrics import classification_report, confusion_matrix
 from tabkit.plans.raw import KEY, PLACEHOLDER, RATIO_MAX, plausible
-from tabkit.sources.tables import read_adverts, read_table, write_result
+from tabkit.sources.tables import read_adverts, read_table, stored_stage
 
 # Columns kept by cleaning, in output order.
 CLEAN_COLUMNS = [
@@ -71,9 +71,13 @@ def cleaned_adverts(spark: SparkSession, root: str) -> DataFrame:
     return clean(adverts, read_table(spark, root, "name_keywords"), read_table(spark, root, "brand_groups"))
 
 
+# Tables cleaning reads; a stored cleaned table is reused while they are unchanged.
+CLEAN_INPUTS = ("adverts", "name_keywords", "brand_groups")
+
+
 def clean_adverts(spark: SparkSession, root: str) -> DataFrame:
     """Clean the adverts and write the cleaned table; returns the stored table."""
-    return write_result(cleaned_adverts(spark, root), "cleaned_adverts")
+    return stored_stage(spark, "cleaned_adverts", root, CLEAN_INPUTS, {}, lambda: cleaned_adverts(spark, root))
 
 
 def label_adverts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,10 @@
 features, the exact split, z-scores and balanced bags.
 
 Intermediate tables that several passes read (cleaned, imputed and banded
-adverts, the code dictionary) are written below the scratch folder and read
-back, which cuts the lineage and keeps executor loss from recomputing the
-duplicate collapse.
+adverts, the code dictionary, the encoded rows, the labelled split) are written
+below the scratch folder and read back, which cuts the lineage and keeps
+executor loss from recomputing the duplicate collapse. Each is keyed by its
+inputs' signature and the seed, so the jobs that share a stage build it once.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from tabkit.operators import cleaning, features, profile, sampling
 from tabkit.operators.classes import class_distribution as category_shares
 from tabkit.operators.classes import class_summary, correlation_matrix
 from tabkit.operators.ranking import rank_within
-from tabkit.plans.cleaned import CLEAN_TEXT_COLUMNS, CLEANED_ADVERTS_SQL, OTHER, PREMIUM, cleaned_adverts
+from tabkit.plans.cleaned import CLEAN_INPUTS, CLEAN_TEXT_COLUMNS, CLEANED_ADVERTS_SQL, OTHER, PREMIUM, clean_adverts
 from tabkit.plans.raw import KEY
-from tabkit.sources.tables import read_table, write_result
+from tabkit.sources.tables import read_table, stored_stage
 
 SEED = 42
 BAGS = 10
+# Every table the prepared stages are derived from.
+PREPARED_INPUTS = (*CLEAN_INPUTS, "band_edges")
 IMPUTED_COLUMNS = ["vehicleType", "gearbox", "fuelType", "notRepairedDamage"]
 BANDED_COLUMNS = ["postalCode", "kilometer"]
 ENCODED_COLUMNS = ["vehicleType", "gearbox", "fuelType", "kilometer", "postalCode", "brand"]
@@ -66,13 +69,22 @@ def impute_and_band(clean: DataFrame, edges: DataFrame, seed: int = SEED) -> Dat
 
 
 def stored_clean(spark: SparkSession, root: str) -> DataFrame:
-    return write_result(cleaned_adverts(spark, root), "cleaned_adverts")
+    return clean_adverts(spark, root)
+
+
+def _stage(spark: SparkSession, name: str, root: str, seed: int, build) -> DataFrame:
+    return stored_stage(spark, name, root, PREPARED_INPUTS, {"seed": seed}, build)
 
 
 def imputed_listings(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Cleaned adverts after imputation and banding (labels as text), stored."""
-    clean = stored_clean(spark, root)
-    return write_result(impute_and_band(clean, read_table(spark, root, "band_edges"), seed), "imputed_listings")
+    return _stage(
+        spark,
+        "imputed_listings",
+        root,
+        seed,
+        lambda: impute_and_band(stored_clean(spark, root), read_table(spark, root, "band_edges"), seed),
+    )
 
 
 def encode_listings(imputed: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -83,8 +95,8 @@ def encode_listings(imputed: DataFrame, dictionary: DataFrame) -> DataFrame:
 def prepared_tables(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(imputed rows, stored code dictionary, stored encoded rows)."""
     imputed = imputed_listings(spark, root, seed)
-    dictionary = write_result(features.fit_label_encoder(imputed, ENCODED_COLUMNS), "code_dictionary")
-    encoded = write_result(encode_listings(imputed, dictionary), "encoded_listings")
+    dictionary = _stage(spark, "code_dictionary", root, seed, lambda: features.fit_label_encoder(imputed, ENCODED_COLUMNS))
+    encoded = _stage(spark, "encoded_listings", root, seed, lambda: encode_listings(imputed, dictionary))
     return imputed, dictionary, encoded
 
 
@@ -225,8 +237,8 @@ def features_and_label(spark: SparkSession, root: str, seed: int = SEED) -> Data
 
 def split_rows(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Labelled features with their split, stored."""
-    labelled = write_result(features_and_label(spark, root, seed), "labelled_features")
-    return write_result(sampling.stratified_split(labelled, KEY, "label", seed), "split_features")
+    labelled = _stage(spark, "labelled_features", root, seed, lambda: features_and_label(spark, root, seed))
+    return _stage(spark, "split_features", root, seed, lambda: sampling.stratified_split(labelled, KEY, "label", seed))
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:

@@ -16,10 +16,10 @@ from tabkit.operators import sampling
 from tabkit.operators.metrics import confusion_matrix, per_class_metrics
 from tabkit.operators.ranking import rank_within
 from tabkit.plans.cleaned import OTHER, PREMIUM
-from tabkit.plans.prepared import BAGS, FEATURES, SEED, balanced_sample, split_rows, standardize_rows
+from tabkit.plans.prepared import BAGS, FEATURES, PREPARED_INPUTS, SEED, balanced_sample, split_rows, standardize_rows
 from tabkit.plans.raw import KEY, check_unique_keys
 from tabkit.operators.profile import duplicate_keys
-from tabkit.sources.tables import write_result
+from tabkit.sources.tables import stored_stage, write_result
 
 # Boosting: depth, rounds, learning rate; early stopping patience on validation error.
 BOOST_DEPTH = 8
@@ -35,7 +35,7 @@ CLASS_NAMES = {0: OTHER, 1: PREMIUM}
 def model_rows(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """(unscaled rows, z-scored rows), both stored, with index, split, features and label."""
     rows = split_rows(spark, root, seed)
-    scaled = write_result(standardize_rows(rows), "scaled_features")
+    scaled = stored_stage(spark, "scaled_features", root, PREPARED_INPUTS, {"seed": seed}, lambda: standardize_rows(rows))
     return rows, scaled
 
 
