@@ -58,8 +58,14 @@ def boosted(spark: SparkSession, root: str, seed: int = SEED):
 def _curve(spark: SparkSession, root: str, seed: int):
     model, path, scaled = boosted(spark, root, seed)
     forest = trees.tree_arrays(spark, path)
-    curve = trees.round_errors(scaled.where(F.col("split").isin("train", "validation")), forest, model.treeWeights)
-    curve = write_result(curve, "learning_curve")
+    curve = stored_stage(
+        spark,
+        "learning_curve",
+        root,
+        PREPARED_INPUTS,
+        {"seed": seed, "model": path},
+        lambda: trees.round_errors(scaled.where(F.col("split").isin("train", "validation")), forest, model.treeWeights),
+    )
     val = [(r["round"], r["error"]) for r in curve.where(F.col("split") == "validation").collect()]
     best, stop, best_error = trees.early_stop(val, PATIENCE)
     return model, path, scaled, forest, curve, (best, stop, best_error)
@@ -100,19 +106,28 @@ def balanced_forest(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
 
 
 def predictions(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    """Both models' class-1 probability and prediction for every labelled advert; stored."""
-    model, _, scaled, forest_trees, _, (best, _, _) = _curve(spark, root, seed)
-    boosted_p = trees.prefix_probability(
-        scaled.select(KEY, "split", "label", "features"), forest_trees, model.treeWeights, best + 1
-    ).select(F.lit("boosted").alias("model"), KEY, "split", "label", "probability")
+    """Both models' class-1 probability and prediction for every labelled advert; stored.
+
+    The stored table is keyed by the saved models and the kept round, so the
+    reports that share the predictions score the rows once.
+    """
+    model, path, scaled, forest_trees, _, (best, _, _) = _curve(spark, root, seed)
     models, rows = _forest(spark, root, seed)
-    forest_p = trees.forest_probability(rows.select(KEY, "split", "label", "features"), models).select(
-        F.lit("forest").alias("model"), KEY, "split", "label", "probability"
-    )
-    both = boosted_p.unionByName(forest_p).withColumn(
-        "prediction", (F.col("probability") > F.lit(0.5)).cast("int")
-    )
-    return write_result(both.select("model", KEY, "split", F.col("label").cast("int"), "probability", "prediction"), "predictions")
+
+    def build() -> DataFrame:
+        boosted_p = trees.prefix_probability(
+            scaled.select(KEY, "split", "label", "features"), forest_trees, model.treeWeights, best + 1
+        ).select(F.lit("boosted").alias("model"), KEY, "split", "label", "probability")
+        forest_p = trees.forest_probability(rows.select(KEY, "split", "label", "features"), models).select(
+            F.lit("forest").alias("model"), KEY, "split", "label", "probability"
+        )
+        both = boosted_p.unionByName(forest_p).withColumn(
+            "prediction", (F.col("probability") > F.lit(0.5)).cast("int")
+        )
+        return both.select("model", KEY, "split", F.col("label").cast("int"), "probability", "prediction")
+
+    params = {"seed": seed, "boosted": path, "best": best, "forest": [p for _, _, p in models]}
+    return stored_stage(spark, "predictions", root, PREPARED_INPUTS, params, build)
 
 
 def batch_predict(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
