@@ -38,3 +38,22 @@ def test_stage_is_built_once_per_input(spark):
 def test_missing_input_has_a_signature(spark):
     root = tempfile.mkdtemp(prefix="stage-empty-")
     assert source_signature(spark, [os.path.join(root, "absent.parquet")]) == [(os.path.join(root, "absent.parquet"), -1, -1)]
+
+
+def test_unfinished_stage_is_not_reused(spark):
+    root = tempfile.mkdtemp(prefix="stage-unfinished-")
+    _write(spark, root, [(1, "a"), (1, "b")])
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.read.parquet(os.path.join(root, "t.parquet")).groupBy("k").count()
+
+    first = stored_stage(spark, "unfinished", root, ["t"], {}, build)
+    stored = first.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    # Drop the commit marker this test's own write left, as if the write had stopped midway.
+    os.remove(os.path.join(stored, "_SUCCESS"))
+    again = stored_stage(spark, "unfinished", root, ["t"], {}, build)
+    assert len(calls) == 2
+    assert [tuple(r) for r in again.collect()] == [(1, 2)]
+    assert all(stored not in f for f in again.inputFiles())
