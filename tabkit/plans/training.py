@@ -51,7 +51,9 @@ def boosted(spark: SparkSession, root: str, seed: int = SEED):
     _, scaled = model_rows(spark, root, seed)
     weight = _positive_weight(scaled)
     train = scaled.where(F.col("split") == "train").select(KEY, "features", "label")
-    model, path = trees.fit_boosted(train, weight, BOOST_DEPTH, BOOST_ROUNDS, BOOST_STEP, seed)
+    model, path = trees.fit_boosted(
+        train, weight, BOOST_DEPTH, BOOST_ROUNDS, BOOST_STEP, seed, data_key=trees.files_key(scaled, "train")
+    )
     return model, path, scaled
 
 
@@ -92,7 +94,8 @@ def _forest(spark: SparkSession, root: str, seed: int):
     rows, _ = model_rows(spark, root, seed)
     bags = balanced_sample(spark, root, seed, BAGS)
     train = rows.where(F.col("split") == "train")
-    return trees.fit_forest_bags(train, bags, FOREST_TREES, FOREST_DEPTH, seed), rows
+    key = trees.files_key(rows, "train", "bags", seed, BAGS)
+    return trees.fit_forest_bags(train, bags, FOREST_TREES, FOREST_DEPTH, seed, data_key=key), rows
 
 
 def balanced_forest(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
