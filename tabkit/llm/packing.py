@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 POOL = 2048
 #: Shortest piece that is cut off to fill a sequence.
 MIN_CUT = 16
+#: Pieces of each kind that are tried for it.
+CUT_TRIES = 8
 OUT_ROWS = 8192
 
 SCHEMA = (
@@ -75,11 +77,11 @@ class Packer:
         return self.waiting
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
-        """Take in an example. Parts that fill a sequence alone come back at once."""
+        """Take in an example, cut to what a sequence may hold. Parts that fill one come back at once."""
         rest: Piece | None = piece
         while rest:
             part, rest = rest.cut(self.limits.tokens, self.limits.loss_tokens)
-            if rest:
+            if part.end - part.start == self.limits.tokens:
                 yield [part]
             else:
                 self.new.append(part)
@@ -106,17 +108,24 @@ class Packer:
             room -= self.demands[best]
             open_[best], self.pieces[best] = False, None
         if room[0] >= MIN_CUT and room[1] >= 1:
-            left = [k for k, x in enumerate(self.pieces) if x]
-            if left:
-                longest = max(left, key=lambda k: self.demands[k, 0])
-                part, rest = self.pieces[longest].cut(int(room[0]), int(room[2]))
-                if rest and part.end - part.start >= MIN_CUT:
-                    chosen.append(part)
-                    self.pieces[longest] = None
-                    self.new.append(rest)
+            chosen += self._cut_to_fit(room)
         self.waiting = sum(x is not None for x in self.pieces) + len(self.new)
         return chosen
 
+    def _cut_to_fit(self, room: np.ndarray) -> list[Piece]:
+        """Fill the room that is left with the front of a piece, if a long enough one fits."""
+        left = np.array([k for k, x in enumerate(self.pieces) if x], int)
+        tokens, _, loss = self.demands[left].T
+        # Long pieces, and those with many tokens that bear no loss, have the longest fronts to offer.
+        likely = {*left[np.argsort(-tokens)[:CUT_TRIES]].tolist(), *left[np.argsort(loss - tokens)[:CUT_TRIES]].tolist()}
+        cuts = {k: self.pieces[k].cut(int(room[0]), int(room[2])) for k in sorted(likely)}
+        best = max(cuts, key=lambda k: cuts[k][0].end - cuts[k][0].start, default=None)
+        if best is None or cuts[best][0].end - cuts[best][0].start < MIN_CUT:
+            return []
+        self.pieces[best] = None
+        self.new.append(cuts[best][1])
+        return [cuts[best][0]]
+
 
 def _powers(pieces: list[Piece]) -> Iterator[list[Piece]]:
     """Deal a last, partly filled sequence out to shorter ones whose lengths are powers of two."""
