@@ -17,10 +17,10 @@ from tokenizers import Tokenizer
 from tabkit.llm.splitting import split_pieces
 
 #: Pieces remembered by a worker, and the longest that are.
-MAX_PIECES = 800_000
+MAX_PIECES = 400_000
 MAX_PIECE_CHARS = 64
 #: Characters that are split at a time; a longer text comes alone.
-BATCH_CHARS = 2 << 20
+BATCH_CHARS = 1 << 20
 
 
 def read_definition(path: str) -> str:
@@ -45,8 +45,8 @@ def splits_as_expected(model: dict) -> bool:
 def text_batches(texts: pa.Array) -> Iterator[list[str]]:
     """Runs of whole texts of about ``BATCH_CHARS`` characters; NULL becomes empty."""
     batch, size = [], 0
-    for text in texts.to_pylist():
-        batch.append(text or "")
+    for text in texts:
+        batch.append(text.as_py() or "")
         size += len(batch[-1])
         if size >= BATCH_CHARS:
             yield batch
