@@ -15,16 +15,25 @@ _BASE = 0x2545F4914F6CDD1D
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 
-_powers = np.ones(1, np.uint64)
+_powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 1 << 64): np.ones(1, np.uint64)}
+
+
+def _first_powers(base: int, n: int) -> np.ndarray:
+    known = _powers[base]
+    while len(known) < n:
+        known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
+    _powers[base] = known
+    return known[:n]
 
 
 def powers(n: int) -> np.ndarray:
     """The first ``n`` powers of the hash base, modulo 2**64."""
-    global _powers
-    while len(_powers) < n:
-        step = np.uint64(pow(_BASE, len(_powers), 1 << 64))
-        _powers = np.concatenate([_powers, _powers * step])
-    return _powers[:n]
+    return _first_powers(_BASE, n)
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    """Their inverses, with which hashes of strings at different places compare."""
+    return _first_powers(pow(_BASE, -1, 1 << 64), n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -124,18 +124,28 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def id_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Callable[[pa.Array], pa.Array]:
+    """A function for workers: texts to their ids and ``end_id``, as 32-bit integers in bytes."""
+    definition = spark.sparkContext.broadcast(read_definition(tokenizer))
+    end = struct.pack("<I", end_id)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        own = encoder(definition.value)
+        return pa.array([x + end for batch in text_batches(texts) for x in own.encode(batch)], pa.binary())
+
+    return encode
+
+
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "text", name: str = "ids") -> DataFrame:
     """Add the ids of each text and ``end_id`` as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the path, on the driver, of a tokenizers file. NULL counts as empty.
     An existing column called ``name`` is replaced.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
-    end = struct.pack("<I", end_id)
+    encode = id_encoder(docs.sparkSession, tokenizer, end_id)
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        own = encoder(definition.value)
-        return pa.array([x + end for batch in text_batches(texts) for x in own.encode(batch)], pa.binary())
+        return encode(texts)
 
     return docs.withColumn(name, encoded(F.col(text_col)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tabkit.llm.encoding import id_encoder
+
 #: Pieces among which the next one of a sequence is chosen.
 POOL = 2048
 #: Shortest piece that is cut off to fill a sequence.
@@ -144,7 +146,18 @@ def _powers(pieces: list[Piece]) -> Iterator[list[Piece]]:
         yield own
 
 
-def _packed(limits: Limits, key_type: pa.DataType):
+_counted = np.arange(1)
+
+
+def count_up(n: int) -> np.ndarray:
+    """0 to ``n``, as a view that texts whose tokens all bear loss share."""
+    global _counted
+    if len(_counted) <= n:
+        _counted = np.arange(2 * n + 1)
+    return _counted[: n + 1]
+
+
+def _packed(limits: Limits, key_type: pa.DataType, encode: Callable[[pa.Array], pa.Array] | None = None):
     names = ["start", "length", "ids_crc32", "doc_tokens", "loss_tokens", "sequence_id", "offset"]
 
     def rows(sequence: list[Piece], number: int) -> Iterator[tuple]:
@@ -158,11 +171,14 @@ def _packed(limits: Limits, key_type: pa.DataType):
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         packer = Packer(limits)
         for batch in batches:
-            for key, ids, loss in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            tokens = encode(batch.column(1)) if encode else batch.column(1)
+            losses = batch.column(2) if batch.num_columns > 2 else pa.nulls(len(batch))
+            for row in zip(batch.column(0), tokens, losses):
+                key, ids, loss = (x.as_py() for x in row)
                 n = len(ids or b"") // 4
-                bearing = np.ones(n, bool) if loss is None else np.frombuffer(loss, np.uint8) > 0
                 if n:
-                    yield from packer.add(Piece(key, ids, np.append(0, np.cumsum(bearing)), 0, n))
+                    bearing = count_up(n) if loss is None else np.append(0, np.cumsum(np.frombuffer(loss, np.uint8) > 0))
+                    yield from packer.add(Piece(key, ids, bearing, 0, n))
                 while len(packer) >= POOL:
                     yield packer.fill()
         while len(packer):
@@ -187,6 +203,19 @@ def _packed(limits: Limits, key_type: pa.DataType):
     return packed
 
 
+def pack_texts(
+    docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Encode whole texts as ``token_ids`` does, with every token bearing loss, and pack them.
+
+    Encoding and packing share one pass and one worker; see ``pack_sequences`` for the result.
+    """
+    encode = id_encoder(docs.sparkSession, tokenizer, end_id)
+    key = docs.schema[id_col].dataType
+    packed = _packed(limits, to_arrow_type(key), encode)
+    return docs.select(id_col, text_col).mapInArrow(packed, f"doc_id {key.simpleString()}, {SCHEMA}")
+
+
 def pack_sequences(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Pack examples (``doc_id``, ``ids``, ``loss``) into sequences; one row per piece.
 

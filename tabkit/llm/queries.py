@@ -11,6 +11,7 @@ from tabkit.llm import (
     importance,
     licences,
     packing,
+    repeats,
     sharding,
     simhash,
     token_counts,
@@ -24,6 +25,12 @@ SHARD_BYTES = 64 << 20
 CONTEXT_TOKENS = 1024
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is left without the passages of 200 bytes that occur elsewhere?"""
+    cut = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_count_per_document(spark: SparkSession, root: str) -> DataFrame:
     """How many tokens does each document have, and does it fit the context?"""
     docs = read_table(spark, root, "documents")
@@ -93,8 +100,7 @@ def token_files_of_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack whole documents, all of whose tokens bear loss, into sequences of 2048 tokens."""
-    tokens = token_ids(docs.select("doc_id", "text"), default_tokenizer(), end_id=1)
-    return packing.pack_sequences(tokens.withColumn("loss", F.lit(None).cast("binary")))
+    return packing.pack_texts(docs, default_tokenizer(), end_id=1)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
