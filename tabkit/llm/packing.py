@@ -70,13 +70,13 @@ class Packer:
 
     def __init__(self, limits: Limits):
         self.limits, self.caps = limits, limits.array()
+        # Places for waiting pieces. An empty one demands more than any sequence has.
         self.pieces: list[Piece | None] = []
         self.demands = np.zeros((0, 3))
-        self.new: list[Piece] = []
-        self.waiting = 0
+        self.free: list[int] = []
 
     def __len__(self) -> int:
-        return self.waiting
+        return len(self.pieces) - len(self.free)
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
         """Take in an example, cut to what a sequence may hold. Parts that fill one come back at once."""
@@ -86,37 +86,39 @@ class Packer:
             if part.end - part.start == self.limits.tokens:
                 yield [part]
             else:
-                self.new.append(part)
-                self.waiting += 1
-
-    def _settle(self) -> None:
-        keep = [k for k, x in enumerate(self.pieces) if x]
-        self.pieces = [self.pieces[k] for k in keep] + self.new
-        self.demands = np.concatenate([self.demands[keep], np.array([x.demand() for x in self.new], float).reshape(-1, 3)])
-        self.new = []
+                self._wait(part)
+
+    def _wait(self, piece: Piece) -> None:
+        if not self.free:
+            more = max(64, len(self.pieces))
+            self.free = list(range(len(self.pieces), len(self.pieces) + more))
+            self.pieces += [None] * more
+            self.demands = np.concatenate([self.demands, np.full((more, 3), np.inf)])
+        at = self.free.pop()
+        self.pieces[at], self.demands[at] = piece, piece.demand()
+
+    def _take(self, at: int) -> Piece:
+        piece, self.pieces[at], self.demands[at] = self.pieces[at], None, np.inf
+        self.free.append(at)
+        return piece
 
     def fill(self) -> list[Piece]:
         """The pieces of the next sequence."""
-        self._settle()
         room, chosen = self.caps.copy(), []
-        open_ = np.ones(len(self.pieces), bool)
         while True:
-            open_ &= (self.demands <= room).all(axis=1)
-            if not open_.any():
+            fitting = np.flatnonzero((self.demands <= room).all(axis=1))
+            if not len(fitting):
                 break
-            gain = np.where(open_, self.demands @ (room / self.caps**2), -1.0)
-            best = int(gain.argmax())
-            chosen.append(self.pieces[best])
+            best = int(fitting[(self.demands[fitting] @ (room / self.caps**2)).argmax()])
             room -= self.demands[best]
-            open_[best], self.pieces[best] = False, None
+            chosen.append(self._take(best))
         if room[0] >= MIN_CUT and room[1] >= 1:
             chosen += self._cut_to_fit(room)
-        self.waiting = sum(x is not None for x in self.pieces) + len(self.new)
         return chosen
 
     def _cut_to_fit(self, room: np.ndarray) -> list[Piece]:
         """Fill the room that is left with the front of a piece, if a long enough one fits."""
-        left = np.array([k for k, x in enumerate(self.pieces) if x], int)
+        left = np.flatnonzero(self.demands[:, 0] < np.inf)
         tokens, _, loss = self.demands[left].T
         # Long pieces, and those with many tokens that bear no loss, have the longest fronts to offer.
         likely = {*left[np.argsort(-tokens)[:CUT_TRIES]].tolist(), *left[np.argsort(loss - tokens)[:CUT_TRIES]].tolist()}
@@ -124,8 +126,8 @@ class Packer:
         best = max(cuts, key=lambda k: cuts[k][0].end - cuts[k][0].start, default=None)
         if best is None or cuts[best][0].end - cuts[best][0].start < MIN_CUT:
             return []
-        self.pieces[best] = None
-        self.new.append(cuts[best][1])
+        self._take(best)
+        self._wait(cuts[best][1])
         return [cuts[best][0]]
 
 

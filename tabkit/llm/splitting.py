@@ -135,11 +135,22 @@ def cut_positions(kinds: np.ndarray) -> np.ndarray:
 def split_pieces(texts: list[str]) -> tuple[list[str], np.ndarray]:
     """All pieces of the texts in order, and how many belong to each text."""
     joined = "".join(texts)
+    if not joined:
+        return [], np.zeros(len(texts), np.int64)
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-    kinds = character_classes()[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
+    try:
+        codec, codes = "latin-1", np.frombuffer(joined.encode("latin-1"), np.uint8)
+    except UnicodeEncodeError:
+        codec, codes = "utf-32-le", np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    kinds = character_classes().take(codes)
     starts = np.unique(np.append(0, ends[:-1]))
-    starts = starts[starts < len(kinds)]
-    kinds[starts] += np.uint8(FIRST)
+    kinds[starts[starts < len(kinds)]] += np.uint8(FIRST)
     at = cut_positions(kinds)
-    where = at.tolist()
-    return [joined[a:b] for a, b in zip(where, where[1:])], np.diff(np.searchsorted(at, np.append(0, ends)))
+    # Pieces are split at a character that the texts don't have, which is faster than slicing.
+    border = next((x for x in map(chr, range(256 if codec == "latin-1" else 0xD800)) if x not in joined), None)
+    if border is None:
+        where = at.tolist()
+        pieces = [joined[a:b] for a, b in zip(where, where[1:])]
+    else:
+        pieces = np.insert(codes, at[1:-1], ord(border)).tobytes().decode(codec).split(border)
+    return pieces, np.diff(np.searchsorted(at, np.append(0, ends)))
