@@ -124,28 +124,33 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def id_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Callable[[pa.Array], pa.Array]:
-    """A function for workers: texts to their ids and ``end_id``, as 32-bit integers in bytes."""
+def id_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Callable[[pa.Array], Iterator[list[bytes]]]:
+    """A function for workers: runs of texts to their ids and ``end_id``, as 32-bit integers in bytes."""
     definition = spark.sparkContext.broadcast(read_definition(tokenizer))
     end = struct.pack("<I", end_id)
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> Iterator[list[bytes]]:
         own = encoder(definition.value)
-        return pa.array([x + end for batch in text_batches(texts) for x in own.encode(batch)], pa.binary())
+        for batch in text_batches(texts):
+            yield [x + end for x in own.encode(batch)]
 
     return encode
 
 
-def token_ids(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "text", name: str = "ids") -> DataFrame:
-    """Add the ids of each text and ``end_id`` as little-endian unsigned 32-bit integers.
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``ids`` of each row: its text's ids and ``end_id`` as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the path, on the driver, of a tokenizers file. NULL counts as empty.
-    An existing column called ``name`` is replaced.
     """
     encode = id_encoder(docs.sparkSession, tokenizer, end_id)
 
-    @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return encode(texts)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for ids in encode(batch.column(1)):
+                own = batch.column(0).slice(first, len(ids))
+                yield pa.RecordBatch.from_arrays([own, pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                first += len(ids)
 
-    return docs.withColumn(name, encoded(F.col(text_col)))
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, text_col).mapInArrow(encoded, f"doc_id {kind}, ids binary")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -159,7 +160,7 @@ def count_up(n: int) -> np.ndarray:
     return _counted[: n + 1]
 
 
-def _packed(limits: Limits, key_type: pa.DataType, encode: Callable[[pa.Array], pa.Array] | None = None):
+def _packed(limits: Limits, key_type: pa.DataType, encode: Callable[[pa.Array], Iterator[list[bytes]]] | None = None):
     names = ["start", "length", "ids_crc32", "doc_tokens", "loss_tokens", "sequence_id", "offset"]
 
     def rows(sequence: list[Piece], number: int) -> Iterator[tuple]:
@@ -173,10 +174,10 @@ def _packed(limits: Limits, key_type: pa.DataType, encode: Callable[[pa.Array],
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         packer = Packer(limits)
         for batch in batches:
-            tokens = encode(batch.column(1)) if encode else batch.column(1)
+            tokens = chain.from_iterable(encode(batch.column(1))) if encode else (x.as_py() for x in batch.column(1))
             losses = batch.column(2) if batch.num_columns > 2 else pa.nulls(len(batch))
-            for row in zip(batch.column(0), tokens, losses):
-                key, ids, loss = (x.as_py() for x in row)
+            for key, ids, loss in zip(batch.column(0).to_pylist(), tokens, losses):
+                loss = loss.as_py()
                 n = len(ids or b"") // 4
                 if n:
                     bearing = count_up(n) if loss is None else np.append(0, np.cumsum(np.frombuffer(loss, np.uint8) > 0))

@@ -19,7 +19,7 @@ from tabkit.llm import (
 )
 from tabkit.llm.encoding import default_tokenizer, token_ids
 from tabkit.session import new_output_path
-from tabkit.sources.tables import read_table, write_result
+from tabkit.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
 CONTEXT_TOKENS = 1024
@@ -92,9 +92,9 @@ def probable_documents(spark: SparkSession, root: str) -> DataFrame:
 def token_files_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as a token file set and describe what the files hold."""
     docs = read_table(spark, root, "documents")
-    tokens = token_ids(docs.select("doc_id", "text"), default_tokenizer(), end_id=2).select("doc_id", "ids")
-    path = new_output_path(spark, "token_files")
-    token_files.write_token_files(write_result(tokens, "token_ids"), path)
+    ids, path = new_output_path(spark, "token_ids"), new_output_path(spark, "token_files")
+    token_ids(docs, default_tokenizer(), end_id=2).write.option("compression", "zstd").parquet(ids)
+    token_files.write_token_files(spark.read.parquet(ids), path)
     return token_files.document_offsets(token_files.read_token_files(spark, path))
 
 

@@ -3,7 +3,8 @@
 A token file set is a folder with two Parquet tables. ``ranks`` lists the token ids from
 the most to the least frequent. ``tokens`` has one row per document, in ascending order of
 id over its parts: ``control`` holds two bits per token, the number of bytes of its rank
-less one, and ``data`` the ranks' bytes, lowest first.
+less one, and ``data`` the ranks' bytes, lowest first. Both are padded with the rank 0 to a
+multiple of four tokens.
 """
 
 from __future__ import annotations
@@ -26,34 +27,62 @@ _STARTS = np.cumsum(LENGTHS, axis=1) - LENGTHS
 SOURCES = np.where(np.arange(4) < LENGTHS[:, :, None], _STARTS[:, :, None] + np.arange(4), -1).reshape(256, 16)
 
 
-def pack_values(values: np.ndarray) -> tuple[bytes, bytes]:
-    """(control bytes, data bytes) of unsigned 32-bit values."""
-    extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    codes[: len(values)] = extra
-    control = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
-    data = values.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return np.bitwise_or.reduce(control, axis=1).tobytes(), data[np.arange(4) <= extra[:, None]].tobytes()
+#: Values that are packed or unpacked at a time; a longer document comes alone.
+RUN_VALUES = 1 << 19
 
 
-def unpack_values(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` values that ``pack_values`` was given."""
-    codes = np.frombuffer(control, np.uint8)
-    totals = TOTALS[codes]
-    sources = SOURCES[codes]
-    # The missing values at the end read as single bytes, so the data is padded; a zero byte comes last.
-    padded = np.frombuffer(data + bytes(4), np.uint8)
-    place = np.where(sources < 0, len(padded) - 1, sources + (np.cumsum(totals) - totals)[:, None])
-    return padded[place].view("<u4").ravel()[:n]
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Byte strings ``data[offsets[i]:offsets[i + 1]]``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _parts(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of byte strings, and where each string begins."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, int)
+    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
+    return data.view(kind), (offsets - offsets[0]) // np.dtype(kind).itemsize
+
+
+def _runs(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of whole documents with about ``RUN_VALUES`` values each."""
+    first = 0
+    while first < len(ends) - 1:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + RUN_VALUES, "right")) - 1)
+        yield first, last
+        first = last
+
+
+def pack_values(values: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """(control bytes, data bytes) of documents with the unsigned 32-bit values ``ends[i]`` to ``ends[i + 1]``."""
+    sizes = np.diff(ends)
+    places = np.append(0, np.cumsum(-(-sizes // 4) * 4))
+    padded = np.zeros(places[-1], "<u4")
+    padded[np.arange(len(values)) + np.repeat(places[:-1] - ends[:-1], sizes)] = values
+    extra = (padded > 0xFF).astype(np.uint8) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
+    control = np.bitwise_or.reduce(extra.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1)
+    data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    lengths = np.append(0, np.cumsum(extra + np.int64(1)))
+    return _binary(control, places // 4), _binary(data, lengths[places])
+
+
+def unpack_values(control: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The values behind control bytes, padding included."""
+    totals = TOTALS[control]
+    sources = SOURCES[control]
+    padded = np.append(data, np.uint8(0))  # zero bytes come from the end
+    place = np.where(sources < 0, len(data), sources + (np.cumsum(totals) - totals)[:, None])
+    return padded[place].view("<u4").ravel()
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        found = np.bincount(_parts(batch.column(0), "<u4")[0], minlength=len(total))
+        found[: len(total)] += total
+        total = found
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token_id", "n"])
 
@@ -79,11 +108,12 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [shared.value[np.frombuffer(x.as_buffer(), "<u4")] for x in batch.column(1)]
-            control, data = zip(*map(pack_values, values)) if values else ((), ())
-            n = pa.array(map(len, values), pa.int64())
-            columns = [batch.column(0), n, pa.array(control, pa.binary()), pa.array(data, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
+            ids, ends = _parts(batch.column(1), "<u4")
+            for first, last in _runs(ends):
+                own = ends[first : last + 1]
+                control, data = pack_values(shared.value[ids[own[0] : own[-1]]], own - own[0])
+                columns = [batch.column(0).slice(first, last - first), pa.array(np.diff(own)), control, data]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     rows = tokens.select("doc_id", "ids").mapInArrow(packed, f"doc_id {kind}, n_tokens long, control binary, data binary")
@@ -98,13 +128,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     order = spark.read.parquet(f"{path}/ranks").orderBy("rank").toPandas()["token_id"].to_numpy(np.uint32)
     shared = spark.sparkContext.broadcast(order)
 
-    @F.arrow_udf("binary")
-    def unpacked(n: pa.Array, control: pa.Array, data: pa.Array) -> pa.Array:
-        rows = zip(n.to_pylist(), control.to_pylist(), data.to_pylist())
-        return pa.array([shared.value[unpack_values(c, d, k)].astype("<u4").tobytes() for k, c, d in rows], pa.binary())
-
-    rows = spark.read.parquet(f"{path}/tokens")
-    return rows.select("doc_id", "part", "n_tokens", unpacked("n_tokens", "control", "data").alias("ids"))
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (control, places), (data, ends) = _parts(batch.column(3), "u1"), _parts(batch.column(4), "u1")
+            sizes = batch.column(2).to_numpy()
+            for first, last in _runs(4 * places):
+                found = unpack_values(control[places[first] : places[last]], data[ends[first] : ends[last]])
+                size = sizes[first:last]
+                starts = 4 * (places[first:last] - places[first])
+                place = np.arange(size.sum()) + np.repeat(starts - (np.cumsum(size) - size), size)
+                ids = shared.value[found[place]].view(np.uint8)
+                own = batch.slice(first, last - first)
+                columns = [*own.columns[:3], _binary(ids, 4 * np.append(0, np.cumsum(size)))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "n_tokens", "ids"])
+
+    rows = spark.read.parquet(f"{path}/tokens").select("doc_id", "part", "n_tokens", "control", "data")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(unpacked, f"doc_id {kind}, part int, n_tokens long, ids binary")
 
 
 def document_offsets(tokens: DataFrame) -> DataFrame:

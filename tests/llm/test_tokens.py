@@ -35,10 +35,13 @@ def test_counts_equal_the_library(spark, odd_docs, no_docs, tokenizer):
 
 def test_values_survive_packing():
     rng = np.random.default_rng(0)
-    for n in [*range(10), 1000]:
-        values = (rng.integers(0, 1 << 32, n) >> rng.integers(0, 32, n)).astype(np.uint32)
-        control, data = pack_values(values)
-        assert unpack_values(control, data, n).tolist() == values.tolist()
+    sizes = np.array([*range(10), 1000, 0, 3])
+    ends = np.append(0, np.cumsum(sizes))
+    values = (rng.integers(0, 1 << 32, ends[-1]) >> rng.integers(0, 32, ends[-1])).astype(np.uint32)
+    control, data = pack_values(values, ends)
+    for k, (a, b) in enumerate(zip(control, data)):
+        found = unpack_values(np.frombuffer(a.as_py(), np.uint8), np.frombuffer(b.as_py(), np.uint8))
+        assert found[: sizes[k]].tolist() == values[ends[k] : ends[k + 1]].tolist() and not found[sizes[k] :].any()
 
 
 def test_token_files_hold_every_document_in_order(spark, odd_docs, no_docs, tokenizer):
