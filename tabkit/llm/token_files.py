@@ -18,15 +18,10 @@ from pyspark.sql import functions as F
 
 from tabkit.sources.tables import write_result
 
-#: Bytes of each of the four values that a control byte describes.
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-#: Bytes of all four.
-TOTALS = LENGTHS.sum(axis=1)
-_STARTS = np.cumsum(LENGTHS, axis=1) - LENGTHS
-#: Where each of the 16 bytes of four 32-bit values comes from; -1 for a zero byte.
-SOURCES = np.where(np.arange(4) < LENGTHS[:, :, None], _STARTS[:, :, None] + np.arange(4), -1).reshape(256, 16)
-
-
+#: Bytes of each of the four values that a control byte describes, by control byte.
+LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
+#: Documents in a file part, about.
+PART_DOCS = 20_000
 #: Values that are packed or unpacked at a time; a longer document comes alone.
 RUN_VALUES = 1 << 19
 
@@ -61,20 +56,24 @@ def pack_values(values: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.Arra
     places = np.append(0, np.cumsum(-(-sizes // 4) * 4))
     padded = np.zeros(places[-1], "<u4")
     padded[np.arange(len(values)) + np.repeat(places[:-1] - ends[:-1], sizes)] = values
-    extra = (padded > 0xFF).astype(np.uint8) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
-    control = np.bitwise_or.reduce(extra.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1)
-    data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    extra, width = (padded > 0xFF).astype(np.uint8), 2
+    if padded.max(initial=0) > 0xFFFF:
+        extra, width = extra + (padded > 0xFFFF) + (padded > 0xFFFFFF), 4
+    control = extra[::4] | extra[1::4] << 2 | extra[2::4] << 4 | extra[3::4] << 6
+    data = padded.astype(f"<u{width}").view(np.uint8).reshape(-1, width)[np.arange(width, dtype=np.uint8) <= extra[:, None]]
     lengths = np.append(0, np.cumsum(extra + np.int64(1)))
     return _binary(control, places // 4), _binary(data, lengths[places])
 
 
 def unpack_values(control: np.ndarray, data: np.ndarray) -> np.ndarray:
     """The values behind control bytes, padding included."""
-    totals = TOTALS[control]
-    sources = SOURCES[control]
-    padded = np.append(data, np.uint8(0))  # zero bytes come from the end
-    place = np.where(sources < 0, len(data), sources + (np.cumsum(totals) - totals)[:, None])
-    return padded[place].view("<u4").ravel()
+    lengths = LENGTHS[control].ravel()
+    at = np.cumsum(lengths, dtype=np.int64) - lengths
+    found = data[at].astype("<u4")
+    for byte in range(1, lengths.max(initial=1)):
+        longer = np.flatnonzero(lengths > byte)
+        found[longer] |= data[at[longer] + byte].astype("<u4") << np.uint32(8 * byte)
+    return found
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +94,19 @@ def frequency_ranks(tokens: DataFrame) -> np.ndarray:
     return counts.sort_values(["n", "token_id"], ascending=[False, True])["token_id"].to_numpy(np.int64)
 
 
+def _part_edges(tokens: DataFrame) -> list[int]:
+    """The ids at which the parts of a file set begin, from a sketch of all ids.
+
+    Range partitioning would find such borders too, but by packing everything twice.
+    """
+    n = -(-tokens.count() // PART_DOCS)
+    if n < 2:
+        return []
+    return sorted({int(x) for x in tokens.approxQuantile("doc_id", [k / n for k in range(1, n)], 0.1 / n)})
+
+
 def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write the columns ``doc_id`` and ``ids`` (32-bit integers as bytes) as a token file set.
+    """Write the columns ``doc_id`` (a whole number) and ``ids`` (32-bit integers as bytes) as a token file set.
 
     ``path`` must not exist yet. Documents that share an id stand next to each other.
     """
@@ -105,6 +115,12 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     ranks = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     ranks[order] = np.arange(len(order))
     shared = spark.sparkContext.broadcast(ranks)
+    names = ["doc_id", "n_tokens", "control", "data"]
+    edges = _part_edges(tokens)
+
+    def parts(ids: pa.Array) -> pa.Array:
+        numbers = np.searchsorted(edges, ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
+        return pa.array(numbers, pa.int32())
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,11 +129,11 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
                 own = ends[first : last + 1]
                 control, data = pack_values(shared.value[ids[own[0] : own[-1]]], own - own[0])
                 columns = [batch.column(0).slice(first, last - first), pa.array(np.diff(own)), control, data]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
+                yield pa.RecordBatch.from_arrays([*columns, parts(columns[0])], [*names, "part"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    rows = tokens.select("doc_id", "ids").mapInArrow(packed, f"doc_id {kind}, n_tokens long, control binary, data binary")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
+    rows = tokens.select("doc_id", "ids").mapInArrow(packed, f"doc_id {kind}, n_tokens long, control binary, data binary, part int")
+    ordered = rows.repartition("part").sortWithinPartitions("part", "doc_id")
     ordered.write.option("compression", "none").parquet(f"{path}/tokens")
     table = pa.table({"rank": np.arange(len(order)), "token_id": order}).to_pandas()
     spark.createDataFrame(table, "rank long, token_id long").coalesce(1).write.parquet(f"{path}/ranks")
