@@ -68,14 +68,14 @@ def keyword_relabel(
     """Overwrite ``target`` with a keyword's label where ``text`` contains the keyword.
 
     ``text`` is lower-cased (Unicode) before the search; keywords are matched as
-    stored. ``matched`` holds the first matching keyword in binary order (NULL if
+    stored, and empty ones match nothing. ``matched`` holds the first matching keyword in binary order (NULL if
     none) and ``out`` its label, or ``target`` unchanged. Small keyword tables are
     inlined as one CASE expression; larger ones use an exact substring join.
     """
     lowered = F.lower(F.col(text))
     rows = collect_bounded(keywords.select(keyword_col, label_col), INLINE_ROWS)
     if rows is not None:
-        labels = {r[0]: r[1] for r in rows if r[0] is not None}
+        labels = {r[0]: r[1] for r in rows if r[0]}
         hit = first_keyword(lowered, list(labels))
         with_match = df.withColumn(matched, hit).withColumn("__lab", keyword_label(F.col(matched), labels))
     else:

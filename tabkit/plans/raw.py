@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.operators import cleaning, profile
+from tabkit.session import new_output_path
 from tabkit.sources.tables import (
     ADVERT_COLUMNS,
     ADVERT_INTEGER_COLUMNS,
     ADVERT_TEXT_COLUMNS,
     read_adverts,
     read_table,
+    write_table,
 )
 
 KEY = "index"
@@ -72,7 +74,7 @@ def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_duplicate_keys(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
-    """Index values held by several rows; raises after listing them when ``fail`` is set."""
+    """Index values held by several rows. With ``fail`` set, writes them as a table and raises if there are any."""
     dups = profile.duplicate_keys(read_adverts(spark, root), KEY, "dateCrawled")
     if fail:
         check_unique_keys(dups)
@@ -80,9 +82,11 @@ def reject_duplicate_keys(spark: SparkSession, root: str, fail: bool = False) ->
 
 
 def check_unique_keys(dups: DataFrame) -> None:
-    found = dups.limit(1).collect()
+    """Write the list of duplicate keys; raise, naming its path, unless it is empty."""
+    path = new_output_path(dups.sparkSession, "duplicate_keys")
+    found = write_table(dups, path).first()
     if found:
-        raise ValueError(f"advert key is not unique, e.g. index {found[0][KEY]}")
+        raise ValueError(f"advert key is not unique, e.g. index {found[KEY]}; all duplicates are listed in {path}")
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:

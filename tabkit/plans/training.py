@@ -16,14 +16,15 @@ from tabkit.operators import sampling
 from tabkit.operators.metrics import confusion_matrix, per_class_metrics
 from tabkit.operators.ranking import rank_within
 from tabkit.plans.cleaned import OTHER, PREMIUM
-from tabkit.plans.prepared import BAGS, FEATURES, PREPARED_INPUTS, SEED, balanced_sample, split_rows, standardize_rows
+from tabkit.plans.prepared import BAGS, FEATURES, PREPARED_INPUTS, SEED, balanced_sample, prepared_tables, split_rows, standardize_rows
 from tabkit.plans.raw import KEY, check_unique_keys
 from tabkit.operators.profile import duplicate_keys
 from tabkit.sources.tables import stored_stage, write_result
 
-# Boosting: depth, rounds, learning rate; early stopping patience on validation error.
+# Boosting: depth, learning rate and early stopping patience on validation error. A longer fit has the
+# same first trees as a shorter one, so it is only made if the shorter one has not run out of patience.
 BOOST_DEPTH = 8
-BOOST_ROUNDS = 300
+BOOST_ROUNDS = (40, 120, 300)
 BOOST_STEP = 0.3
 PATIENCE = 15
 # Forest: total trees over all bags and tree depth.
@@ -46,30 +47,34 @@ def _positive_weight(scaled: DataFrame) -> float:
     return float(row["ratio"])
 
 
-def boosted(spark: SparkSession, root: str, seed: int = SEED):
-    """Fit or load the boosted model; returns (model, saved path, scaled rows)."""
+def boosted(spark: SparkSession, root: str, rounds: int, seed: int = SEED):
+    """Fit or load the boosted model of so many rounds; returns (model, saved path, scaled rows)."""
     _, scaled = model_rows(spark, root, seed)
     weight = _positive_weight(scaled)
     train = scaled.where(F.col("split") == "train").select(KEY, "features", "label")
     model, path = trees.fit_boosted(
-        train, weight, BOOST_DEPTH, BOOST_ROUNDS, BOOST_STEP, seed, data_key=trees.files_key(scaled, "train")
+        train, weight, BOOST_DEPTH, rounds, BOOST_STEP, seed, data_key=trees.files_key(scaled, "train")
     )
     return model, path, scaled
 
 
 def _curve(spark: SparkSession, root: str, seed: int):
-    model, path, scaled = boosted(spark, root, seed)
-    forest = trees.tree_arrays(spark, path)
-    curve = stored_stage(
-        spark,
-        "learning_curve",
-        root,
-        PREPARED_INPUTS,
-        {"seed": seed, "model": path},
-        lambda: trees.round_errors(scaled.where(F.col("split").isin("train", "validation")), forest, model.treeWeights),
-    )
-    val = [(r["round"], r["error"]) for r in curve.where(F.col("split") == "validation").collect()]
-    best, stop, best_error = trees.early_stop(val, PATIENCE)
+    for rounds in BOOST_ROUNDS:
+        model, path, scaled = boosted(spark, root, rounds, seed)
+        forest = trees.tree_arrays(spark, path)
+        rows = scaled.where(F.col("split").isin("train", "validation"))
+        curve = stored_stage(
+            spark,
+            "learning_curve",
+            root,
+            PREPARED_INPUTS,
+            {"seed": seed, "model": path},
+            lambda rows=rows, forest=forest, model=model: trees.round_errors(rows, forest, model.treeWeights),
+        )
+        val = [(r["round"], r["error"]) for r in curve.where(F.col("split") == "validation").collect()]
+        best, stop, best_error = trees.early_stop(val, PATIENCE)
+        if stop - best >= PATIENCE:
+            break
     return model, path, scaled, forest, curve, (best, stop, best_error)
 
 
@@ -145,7 +150,9 @@ def _ranked_importance(spark: SparkSession, values) -> DataFrame:
 
 
 def boosted_importance(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    model = boosted(spark, root, seed)[0]
+    """Feature importances of the kept rounds, fitted as a model of their own."""
+    best = _curve(spark, root, seed)[5][0]
+    model = boosted(spark, root, best + 1, seed)[0]
     return _ranked_importance(spark, model.featureImportances.toArray().tolist())
 
 
@@ -170,13 +177,24 @@ def compare_models(spark: SparkSession, root: str, seed: int = SEED) -> DataFram
     )
 
 
+def set_aside_counts(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Rows per ``brand`` that belong to neither class and so take no part in training."""
+    names = dictionary.where((F.col("column") == "brand") & ~F.col("value").isin(OTHER, PREMIUM))
+    names = names.select(F.col("code").alias("brand_code"), F.col("value").alias("name"))
+    counts = encoded.groupBy("brand").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(names, F.col("brand") == F.col("brand_code")).select(F.col("name").alias("brand"), "rows")
+
+
 def train_and_evaluate(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Per model, split and class: precision, recall, F1, support and the split's accuracy.
 
-    Rejects duplicate keys first; predictions and importances are written as tables.
+    Rejects duplicate keys first. Predictions, importances and the number of rows set
+    aside per brand are written as tables.
     """
     rows, _ = model_rows(spark, root, seed)
     check_unique_keys(duplicate_keys(rows.select(KEY, "split"), KEY, "split"))
+    _, dictionary, encoded = prepared_tables(spark, root, seed)
+    write_result(set_aside_counts(encoded, dictionary), "set_aside_brands")
     preds = predictions(spark, root, seed)
     write_result(boosted_importance(spark, root, seed).withColumn("model", F.lit("boosted")), "boosted_importance")
     write_result(forest_importance(spark, root, seed).withColumn("model", F.lit("forest")), "forest_importance")
