@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabkit.llm.buffers import mix
 from tabkit.llm.components import connected_components
 from tabkit.sources.tables import write_result
 
@@ -75,10 +76,9 @@ def _keys(max_bits: int):
                 second = masks[(start + 1) % len(masks)]
                 for bit in range(64):
                     if int(second) >> bit & 1:
-                        # Adding the segment and the bit keeps the keys of different masks apart.
+                        # Mixing before the segment and bit are added keeps the keys of different masks apart.
                         kept = prints & (first | second) & ~np.uint64(1 << bit)
-                        key = (kept + np.uint64(64 * start + bit + 1)) * np.uint64(0x9E3779B97F4A7C15)
-                        key ^= key >> np.uint64(32)
+                        key = mix(mix(kept) + np.uint64(64 * start + bit + 1))
                         where = pa.array(np.full(len(prints), start, np.int8))
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(key.view(np.int64)), where, batch.column(0)], ["key", "start", "print"]
