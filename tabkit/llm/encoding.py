@@ -11,7 +11,6 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabkit.llm.splitting import split_pieces
@@ -137,12 +136,9 @@ def id_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Callable[[pa
     return encode
 
 
-def token_ids(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids`` of each row: its text's ids and ``end_id`` as little-endian unsigned 32-bit integers.
-
-    ``tokenizer`` is the path, on the driver, of a tokenizers file. NULL counts as empty.
-    """
-    encode = id_encoder(docs.sparkSession, tokenizer, end_id)
+def row_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for workers: batches of an id and a text to batches of ``doc_id`` and ``ids``."""
+    encode = id_encoder(spark, tokenizer, end_id)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,5 +148,14 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_i
                 yield pa.RecordBatch.from_arrays([own, pa.array(ids, pa.binary())], ["doc_id", "ids"])
                 first += len(ids)
 
+    return encoded
+
+
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``ids`` of each row: its text's ids and ``end_id`` as little-endian unsigned 32-bit integers.
+
+    ``tokenizer`` is the path, on the driver, of a tokenizers file. NULL counts as empty.
+    """
+    encoded = row_encoder(docs.sparkSession, tokenizer, end_id)
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(encoded, f"doc_id {kind}, ids binary")

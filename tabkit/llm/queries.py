@@ -17,7 +17,7 @@ from tabkit.llm import (
     token_counts,
     token_files,
 )
-from tabkit.llm.encoding import default_tokenizer, token_ids
+from tabkit.llm.encoding import default_tokenizer
 from tabkit.session import new_output_path
 from tabkit.sources.tables import read_table
 
@@ -91,10 +91,8 @@ def probable_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def token_files_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as a token file set and describe what the files hold."""
-    docs = read_table(spark, root, "documents")
-    ids, path = new_output_path(spark, "token_ids"), new_output_path(spark, "token_files")
-    token_ids(docs, default_tokenizer(), end_id=2).write.option("compression", "zstd").parquet(ids)
-    token_files.write_token_files(spark.read.parquet(ids), path)
+    path = new_output_path(spark, "token_files")
+    token_files.write_texts(read_table(spark, root, "documents"), default_tokenizer(), 2, path)
     return token_files.document_offsets(token_files.read_token_files(spark, path))
 
 

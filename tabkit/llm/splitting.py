@@ -31,7 +31,7 @@ N_CLASSES = 20
 FRESH, LETTERS, NUMBERS, OTHERS, QUOTE, QUOTE_RV, QUOTE_L, ONE_SPACE, SPACES, ONE_WHITE, WHITES = range(11)
 N_STATES = 11
 
-CHUNK = 64
+CHUNK = 256
 #: Characters after which most chunks have reached the same state from any start.
 _MERGED = 8
 
@@ -42,13 +42,15 @@ def character_classes() -> np.ndarray:
     points = np.array([x for x in range(0x110000) if not 0xD800 <= x < 0xE000], np.uint32)
     text, out = points.tobytes().decode("utf-32-le"), np.full(0x110000, OTHER, np.uint8)
     splitter = ByteLevel(add_prefix_space=False, use_regex=True)
-    for pattern, kind, near in ((r"\p{L}", LETTER, "a"), (r"\p{N}", NUMBER, "1"), (r"\s", WHITE, "")):
-        found = np.frombuffer("".join(regex.findall(pattern, text)).encode("utf-32-le"), np.uint32)
+    for pattern, kind, near in ((r"\p{L}+", LETTER, "a"), (r"\p{N}+", NUMBER, "1"), (r"\s+", WHITE, "")):
+        joined = "".join(regex.findall(pattern, text))
+        found = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         if near:
-            # The library may know an older Unicode: there, a letter and an "a" after it are one piece.
-            probe = "".join(f"\n{chr(x)}{near}" for x in found.tolist())
-            begins = {span[0] for _, span in splitter.pre_tokenize_str(probe)}
-            found = found[[3 * k + 2 not in begins for k in range(len(found))]]
+            # The library may know an older Unicode. It cuts where its own classes change; a run is
+            # of this class if its first character and a plain one stay together.
+            runs = [span for _, span in splitter.pre_tokenize_str(joined)]
+            same = [len(splitter.pre_tokenize_str(joined[first] + near)) == 1 for first, _ in runs]
+            found = found[np.repeat(same, [end - first for first, end in runs])]
         out[found] = kind
     for letters, kind in (("stmd", S_T_M_D), ("rv", R_V), ("e", E), ("l", L), ("'", APOSTROPHE), (" ", SPACE)):
         out[[ord(x) for x in letters]] = kind

@@ -15,7 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from tabkit.llm.encoding import row_encoder
+from tabkit.session import new_output_path
 from tabkit.sources.tables import write_result
 
 #: Bytes of each of the four values that a control byte describes, by control byte.
@@ -76,20 +79,29 @@ def unpack_values(control: np.ndarray, data: np.ndarray) -> np.ndarray:
     return found
 
 
+def _counts_with(total: np.ndarray, ids: pa.Array) -> np.ndarray:
+    """``total``, how often each id has occurred, with a column of ids added."""
+    found = np.bincount(_parts(ids, "<u4")[0], minlength=len(total))
+    found[: len(total)] += total
+    return found
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        found = np.bincount(_parts(batch.column(0), "<u4")[0], minlength=len(total))
-        found[: len(total)] += total
-        total = found
+        total = _counts_with(total, batch.column(0))
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token_id", "n"])
 
 
-def frequency_ranks(tokens: DataFrame) -> np.ndarray:
-    """Token ids of the column ``ids`` from the most to the least frequent; there are only as many as the vocabulary has."""
+def count_ids(tokens: DataFrame) -> DataFrame:
+    """How often each id occurs in the column ``ids``: ``token_id``, ``n``, in several rows for each id."""
     tasks = 4 * tokens.sparkSession.sparkContext.defaultParallelism
-    counts = tokens.select("ids").coalesce(tasks).mapInArrow(_count_ids, "token_id long, n long")
+    return tokens.select("ids").coalesce(tasks).mapInArrow(_count_ids, "token_id long, n long")
+
+
+def frequency_ranks(counts: DataFrame) -> np.ndarray:
+    """Token ids from the most to the least frequent; there are only as many as the vocabulary has."""
     counts = counts.groupBy("token_id").agg(F.sum("n").alias("n")).toPandas()
     return counts.sort_values(["n", "token_id"], ascending=[False, True])["token_id"].to_numpy(np.int64)
 
@@ -105,13 +117,42 @@ def _part_edges(tokens: DataFrame) -> list[int]:
     return sorted({int(x) for x in tokens.approxQuantile("doc_id", [k / n for k in range(1, n)], 0.1 / n)})
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
+def write_texts(
+    docs: DataFrame, tokenizer: str, end_id: int, path: str, id_col: str = "doc_id", text_col: str = "text"
+) -> None:
+    """Encode texts as ``token_ids`` does and write them as a token file set.
+
+    The ranks need the counts of all texts, so ids are counted as they are made and stored in between.
+    """
+    encode, key = row_encoder(docs.sparkSession, tokenizer, end_id), docs.schema[id_col].dataType
+    key_type, names = to_arrow_type(key), ["doc_id", "ids", "token_id", "n"]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The encoded rows, followed by one row for each id that they use."""
+        total = np.zeros(0, np.int64)
+        for batch in encode(batches):
+            total = _counts_with(total, batch.column(1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.nulls(len(batch), pa.int64())] * 2], names)
+        used = np.flatnonzero(total)
+        blank = [pa.nulls(len(used), key_type), pa.nulls(len(used), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*blank, pa.array(used), pa.array(total[used])], names)
+
+    rows = docs.select(id_col, text_col).mapInArrow(counted, f"doc_id {key.simpleString()}, ids binary, token_id long, n long")
+    stored = new_output_path(docs.sparkSession, "token_ids")
+    rows.write.option("compression", "zstd").parquet(stored)
+    rows = docs.sparkSession.read.parquet(stored)
+    counts = rows.where("token_id IS NOT NULL").select("token_id", "n")
+    write_token_files(rows.where("token_id IS NULL").select("doc_id", "ids"), path, counts)
+
+
+def write_token_files(tokens: DataFrame, path: str, counts: DataFrame | None = None) -> None:
     """Write the columns ``doc_id`` (a whole number) and ``ids`` (32-bit integers as bytes) as a token file set.
 
-    ``path`` must not exist yet. Documents that share an id stand next to each other.
+    ``path`` must not exist yet. Documents that share an id stand next to each other. ``counts`` is
+    what ``count_ids`` gives for ``tokens``, if it is known.
     """
     spark = tokens.sparkSession
-    order = frequency_ranks(tokens)
+    order = frequency_ranks(count_ids(tokens) if counts is None else counts)
     ranks = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     ranks[order] = np.arange(len(order))
     shared = spark.sparkContext.broadcast(ranks)

@@ -3,11 +3,13 @@ import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tabkit.llm.encoding import token_ids
 from tabkit.llm.packing import Limits, pack_sequences
+from tabkit.llm.splitting import NUMBER, WHITE, character_classes
 from tabkit.llm.token_counts import count_tokens
-from tabkit.llm.token_files import document_offsets, pack_values, read_token_files, unpack_values, write_token_files
+from tabkit.llm.token_files import document_offsets, pack_values, read_token_files, unpack_values, write_texts, write_token_files
 from tabkit.session import new_output_path
 
 PARTS = ["'", " ", "th", "e", "s", "lly", "\n", "  ", "é", "日本", "😀", "12", "<|endoftext|>", "#!", "\t", "ing", " "]
@@ -51,6 +53,11 @@ def test_token_files_hold_every_document_in_order(spark, odd_docs, no_docs, toke
     ids = {k: np.array([*x, 2], "<u4").tobytes() for k, x in library_ids(tokenizer, docs).items()}
     files = read_token_files(spark, path)
     assert {r.doc_id: bytes(r.ids) for r in files.collect()} == ids
+    direct = new_output_path(spark, "token_files")
+    write_texts(docs, tokenizer, 2, direct)
+    assert {r.doc_id: bytes(r.ids) for r in read_token_files(spark, direct).collect()} == ids
+    ranks = [spark.read.parquet(f"{x}/ranks").orderBy("rank").collect() for x in (path, direct)]
+    assert ranks[0] == ranks[1]
     start = 0
     for row in document_offsets(files).orderBy("doc_id").collect():
         own = ids[row.doc_id]
@@ -59,6 +66,18 @@ def test_token_files_hold_every_document_in_order(spark, odd_docs, no_docs, toke
     empty = new_output_path(spark, "token_files")
     write_token_files(token_ids(no_docs, tokenizer, end_id=2), empty)
     assert document_offsets(read_token_files(spark, empty)).count() == 0
+    empty = new_output_path(spark, "token_files")
+    write_texts(no_docs, tokenizer, 2, empty)
+    assert document_offsets(read_token_files(spark, empty)).count() == 0
+
+
+def test_classes_follow_the_library():
+    """Every letter and number stays with a plain one in the library's pieces, and nothing else does."""
+    classes, splitter = character_classes(), ByteLevel(add_prefix_space=False, use_regex=True)
+    points = [x for x in range(0x21, 0x110000, 7) if not 0xD800 <= x < 0xE000 and classes[x] != WHITE and x != ord("'")]
+    for near, wanted in (("a", classes[points] < NUMBER), ("1", classes[points] == NUMBER)):
+        begins = {span[0] for _, span in splitter.pre_tokenize_str("".join(f"\n{chr(x)}{near}" for x in points))}
+        assert [3 * k + 2 not in begins for k in range(len(points))] == wanted.tolist()
 
 
 def packed_tokens(examples, limits):
