@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,9 @@ from pyspark.sql import types as T
 from tabkit.functions.lookup import BROADCAST_ROWS, INLINE_ROWS, collect_bounded, fits, lookup_join
 from tabkit.functions.text import first_keyword, keyword_label, null_if_token
 
+# Band tables up to this many rows are collected; each task then holds them in memory.
+MAX_BANDS = 200_000
+
 
 def lowercase(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
     """Unicode lower case of ``column`` (no trimming); NULL stays NULL."""
@@ -122,28 +127,45 @@ def band_expression(value: str, edges: Sequence[tuple[float, float, str]]):
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def band_search(value: str, edges: Sequence[tuple[float, float, str]]):
+    """The same as ``band_expression`` by binary search, for more bands than an expression can hold."""
+    lower, upper, labels = zip(*sorted(edges))
+    lower, upper = np.array(lower), np.array(upper)
+
+    @F.arrow_udf("string")
+    def band(values: pa.Array) -> pa.Array:
+        numbers = values.fill_null(0).to_numpy(zero_copy_only=False)
+        at = np.searchsorted(lower, numbers) - 1
+        outside = (at < 0) | ~(numbers <= upper[at]) | values.is_null().to_numpy(zero_copy_only=False)
+        return pa.array(labels, pa.string()).take(pa.array(at, mask=outside))
+
+    return band(F.col(value))
+
+
 def read_band_edges(edges: DataFrame, variable: str) -> list[tuple[float, float, str, int]]:
     """The (lower, upper, label, level) bands of one variable, by level."""
     rows = collect_bounded(
         edges.where(F.col("variable") == variable)
         .select("lower_exclusive", "upper_inclusive", "label", "level")
         .distinct(),
-        INLINE_ROWS,
+        MAX_BANDS,
     )
     if rows is None:
-        raise ValueError(f"band table for {variable} has more than {INLINE_ROWS} bands")
+        raise ValueError(f"band table for {variable} has more than {MAX_BANDS} bands")
     return sorted(((r[0], r[1], r[2], r[3]) for r in rows), key=lambda r: r[3])
 
 
 def bin_values(df: DataFrame, column: str, edges: Sequence[tuple], out: str | None = None) -> DataFrame:
-    """Cut ``column`` into labelled right-closed bands ``(lower, upper]``."""
-    return df.withColumn(out or column, band_expression(column, [(e[0], e[1], e[2]) for e in edges]))
+    """Cut ``column`` into labelled right-closed bands ``(lower, upper]``, which must not overlap."""
+    bands = [(e[0], e[1], e[2]) for e in edges]
+    label = band_expression if len(bands) <= INLINE_ROWS else band_search
+    return df.withColumn(out or column, label(column, bands))
 
 
 def collapse_duplicates(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Keep one row per ``key``: the one greatest in ``order`` (then in all other columns).
 
-    One hash aggregation with map-side combining: a hot key is reduced inside
+    One aggregation with map-side combining: a hot key is reduced inside
     each map task before the shuffle, so no task ever holds all of its rows.
     """
     rest = [c for c in df.columns if c != key and c not in order]

@@ -47,7 +47,7 @@ def apply_frequency_imputer(
     The cell's draw is ``hash(seed:column:key) mod total``; it picks the value
     whose cumulative interval holds it, so a value is drawn with probability
     equal to its share. Present cells never change; a column without present
-    values stays NULL.
+    values stays NULL. Columns keep their types.
     """
     rows = collect_bounded(state.select("column", "value", "start", "end", "total"), INLINE_ROWS)
     if rows is not None:
@@ -64,7 +64,7 @@ def apply_frequency_imputer(
             for r in entries:
                 cond = u < F.lit(r["end"])
                 pick = F.when(cond, F.lit(r["value"])) if pick is None else pick.when(cond, F.lit(r["value"]))
-            out = out.withColumn(c, F.coalesce(F.col(c).cast("string"), pick))
+            out = out.withColumn(c, F.coalesce(F.col(c), pick.cast(df.schema[c].dataType)))
         return out
     return _impute_by_bucket_join(df, state, key, columns, seed)
 
@@ -94,11 +94,18 @@ def _impute_by_bucket_join(df: DataFrame, state: DataFrame, key: str, columns: S
         if fits(sc, BROADCAST_ROWS):
             sc = F.broadcast(sc)
         u = _draw(seed, c, key, total)
-        tagged = out.withColumn("__u", F.when(F.col(c).isNull(), u)).withColumn("__ub", F.floor(F.col("__u") / F.lit(w)))
+        # Present cells get buckets below zero, which match nothing and spread over all partitions.
+        spread = -1 - F.pmod(F.hash(key), F.lit(DRAW_BUCKETS))
+        tagged = out.withColumn("__u", F.when(F.col(c).isNull(), u)).withColumn(
+            "__ub", F.coalesce(F.floor(F.col("__u") / F.lit(w)), spread)
+        )
         cond = (tagged["__ub"] == sc["__bb"]) & (tagged["__u"] >= sc["__s"]) & (tagged["__u"] < sc["__e"])
         joined = tagged.join(sc, cond, "left")
         out = joined.select(
-            *[F.coalesce(F.col(c).cast("string"), F.col("__val")).alias(c) if x == c else F.col(x) for x in df.columns]
+            *[
+                F.coalesce(F.col(c), F.col("__val").cast(df.schema[c].dataType)).alias(c) if x == c else F.col(x)
+                for x in df.columns
+            ]
         )
     return out
 

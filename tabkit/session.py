@@ -8,7 +8,6 @@ machine-local folder is not visible to the executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,7 +75,3 @@ def scratch_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the scratch folder for one written table."""
     return f"{scratch_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or os.path.isabs(path)
