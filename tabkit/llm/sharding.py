@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from tabkit.llm.buffers import unused_name
 from tabkit.sources.tables import write_result
 
-#: Hash bits that one pass adds to the directory, which so gets 2**16 entries at most.
-BITS_PER_PASS = 16
+#: Hash bits that the first pass adds to the directory, and a later one while many entries are open.
+FIRST_BITS = 16
+MORE_BITS = 8
+#: Directory entries up to which it is broadcast; a larger one is joined by a shuffle.
+BROADCAST_ENTRIES = 1 << 18
 HASH_BITS = 64
 
 
-def _directory(sizes: DataFrame, depth: int, max_bytes: int) -> DataFrame:
-    """Grow the directory from ``depth`` bits: one row (``entry``, ``shard``) per used entry.
+def _directory(sizes: DataFrame, depth: int, last: int, max_bytes: int) -> DataFrame:
+    """Grow the directory from ``depth`` to ``last`` bits: one row (``entry``, ``shard``) per used entry.
 
     ``sizes`` has the columns ``bits`` (a hash as 64 binary digits) and ``n_bytes``. A
     shard is named by the hash prefix that its rows share. Each prefix over
     ``max_bytes`` splits on its next bit. ``shard`` is NULL where the entry itself is
     over the limit, unless no bits are left.
     """
-    last = depth + BITS_PER_PASS
     entries = sizes.groupBy(F.substring("bits", 1, last).alias("entry")).agg(F.sum("n_bytes").alias("n_bytes"))
     entries = write_result(entries, "shard_entries")
     prefixes = entries.select("*", F.explode(F.sequence(F.lit(depth), F.lit(last))).alias("depth")).withColumn(
@@ -49,16 +51,18 @@ def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", text_
     digits = F.lpad(F.bin(F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))), HASH_BITS, "0")
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     left = rows.withColumns({bits: digits, "n_bytes": size})
-    placed = []
-    for depth in range(0, HASH_BITS, BITS_PER_PASS):
+    placed, depth, still_open = [], 0, 1
+    while still_open:
+        added = FIRST_BITS if still_open << FIRST_BITS <= BROADCAST_ENTRIES else MORE_BITS
+        last = min(HASH_BITS, depth + added)
         sizes = left.select(F.col(bits).alias("bits"), "n_bytes")
-        directory = write_result(_directory(sizes, depth, max_bytes).withColumnRenamed("entry", entry), "shard_directory")
-        found = left.withColumn(entry, F.substring(bits, 1, depth + BITS_PER_PASS)).join(F.broadcast(directory), entry)
+        directory = write_result(_directory(sizes, depth, last, max_bytes).withColumnRenamed("entry", entry), "shard_directory")
+        small = still_open << (last - depth) <= BROADCAST_ENTRIES or directory.count() <= BROADCAST_ENTRIES
+        found = left.withColumn(entry, F.substring(bits, 1, last)).join(F.broadcast(directory) if small else directory, entry)
         placed.append(found.where(F.col("shard").isNotNull()).drop(entry))
-        if directory.where("shard IS NULL").isEmpty():
-            break
-        left = found.where(F.col("shard").isNull()).drop(entry, "shard")
-    if depth + BITS_PER_PASS == HASH_BITS:
+        still_open = directory.where("shard IS NULL").count()
+        left, depth = found.where(F.col("shard").isNull()).drop(entry, "shard"), last
+    if depth == HASH_BITS:
         placed[-1] = _split_equal_rows(placed[-1], max_bytes)
     out = placed[0]
     for more in placed[1:]:

@@ -3,6 +3,7 @@ import random
 import duckdb
 from tests.compare import assert_same_rows
 
+from tabkit.llm import sharding
 from tabkit.llm.exact_copies import EXACT_COPIES_SQL, drop_copies, mark_copies
 from tabkit.llm.sharding import assign_shards
 
@@ -46,3 +47,12 @@ def test_equal_rows_over_the_limit_are_cut_by_count(spark):
     docs = spark.range(1000).selectExpr("7L AS doc_id", "'0123456789' AS text")
     sizes = assign_shards(docs, 105).groupBy("shard").sum("n_bytes").toPandas()
     assert len(sizes) == 100 and sizes["sum(n_bytes)"].max() == 100
+
+
+def test_passes_and_joins_do_not_change_the_shards(spark, monkeypatch):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('x', int(id % 97)) AS text")
+    expected = sorted(assign_shards(docs, 2_000).select("doc_id", "shard").collect())
+    monkeypatch.setattr(sharding, "FIRST_BITS", 3)
+    monkeypatch.setattr(sharding, "MORE_BITS", 2)
+    monkeypatch.setattr(sharding, "BROADCAST_ENTRIES", 16)
+    assert sorted(assign_shards(docs, 2_000).select("doc_id", "shard").collect()) == expected
