@@ -97,10 +97,13 @@ def boosted_trees(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame
 
 def _forest(spark: SparkSession, root: str, seed: int):
     rows, _ = model_rows(spark, root, seed)
-    bags = balanced_sample(spark, root, seed, BAGS)
-    train = rows.where(F.col("split") == "train")
     key = trees.files_key(rows, "train", "bags", seed, BAGS)
-    return trees.fit_forest_bags(train, bags, FOREST_TREES, FOREST_DEPTH, seed, data_key=key), rows
+    models = trees.saved_forest(spark, BAGS, FOREST_TREES, FOREST_DEPTH, seed, key)
+    if models is None:
+        bags = balanced_sample(spark, root, seed, BAGS)
+        train = rows.where(F.col("split") == "train")
+        models = trees.fit_forest_bags(train, bags, FOREST_TREES, FOREST_DEPTH, seed, data_key=key)
+    return models, rows
 
 
 def balanced_forest(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
