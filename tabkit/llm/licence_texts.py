@@ -1,4 +1,10 @@
-"""Licence texts and notices that the licence scan knows, as (SPDX identifier, text)."""
+"""Licence texts and notices that the licence scan knows, as (SPDX identifier, text).
+
+Long texts stand in ``licence_files``, each in a file named by its identifier.
+"""
+
+import re
+from importlib.resources import files
 
 _PERMISSIVE_WARRANTY = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
@@ -54,8 +60,23 @@ The above copyright notice and this permission notice shall be included in all c
 portions of the Software.
 """
 
+
+def _file_texts() -> list[tuple[str, str]]:
+    """The texts in ``licence_files``, also without the advice on their use that follows the terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda x: x.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms = re.match(r"(?s).*\bEND OF TERMS AND CONDITIONS\b", text)
+        found += [(name, text)] + ([(name, terms[0]), (name, terms[0].rsplit("END OF", 1)[0])] if terms else [])
+    return found
+
+
+def _without_numbers(text: str) -> str:
+    return re.sub(r"(?m)^\d\. ", "", text)
+
+
 LICENCE_TEXTS = [
-    ("MIT", "MIT License\n" + _MIT_GRANT + _PERMISSIVE_WARRANTY),
+    *_file_texts(),
     ("MIT", _MIT_GRANT + _PERMISSIVE_WARRANTY),
     (
         "ISC",
@@ -70,6 +91,8 @@ LICENCE_TEXTS = [
     ),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_WARRANTY),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_WARRANTY),
+    ("BSD-2-Clause", _without_numbers(_BSD_CONDITIONS) + _BSD_WARRANTY),
+    ("BSD-3-Clause", _without_numbers(_BSD_CONDITIONS + _BSD_ENDORSEMENT) + _BSD_WARRANTY),
     # Notices that stand for a licence kept elsewhere.
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tabkit.llm.licence_texts import LICENCE_TEXTS
 
@@ -21,24 +27,122 @@ EQUIVALENT_SPELLINGS = {
     "per cent": "percent",
     "cc by nc": "creative commons attribution noncommercial",
     "gnu gpl": "gnu general public license",
+    "non infringement": "noninfringement",
+    "library general public": "lesser general public",
+    "philosophy why not lgpl": "licenses why not lgpl",
+    "https": "http",
 }
+SPELLINGS = [(other, re.compile(rf"\b{other}\b"), kept) for other, kept in EQUIVALENT_SPELLINGS.items()]
 
+#: Wording that each user of a licence fills in or that changed with time: words that show it, pattern, what is kept.
+FILLED_IN = [
+    (
+        "neither the name",
+        re.compile(r"\bneither the names? of .{1,200}? nor the names of (?:(?:its|their|the|any|other) )*contributors\b"),
+        "neither the name of the copyright holder nor the names of its contributors",
+    ),
+    (
+        "software is provided by",
+        re.compile(r"\bsoftware is provided by .{1,200}? as is and any express\b"),
+        "software is provided by the copyright holders and contributors as is and any express",
+    ),
+    (
+        "all warranties with regard",
+        re.compile(r"\bas is and .{1,200}? disclaims? all warranties with regard\b"),
+        "as is and the author disclaims all warranties with regard",
+    ),
+    ("including the next paragraph", re.compile(r" including the next paragraph\b"), ""),
+    (
+        "in no event shall",
+        re.compile(r"\bin no event shall .{1,200}? be liable\b"),
+        "in no event shall the copyright holder be liable",
+    ),
+    (
+        "free software foundation",
+        re.compile(r"(?:^| )(?:inc )?(?:5[19] (?:franklin|temple)|675 mass)\b(?: \w+){1,9}? (?:02110|02111|02139)(?: 130[17])?(?: usa)?\b"),
+        "",
+    ),
+]
 
-def canonical_text(text: Column) -> Column:
-    """Lower case, no copyright lines, words only, one spelling for each word."""
-    words = F.lower(text)
-    words = F.regexp_replace(words, r"(?m)^[^a-z0-9©\n]*(copyright\b(?! (notice|holder|owner))|\(c\)|©)[^\n]*$", " ")
-    words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
-    for other, kept in EQUIVALENT_SPELLINGS.items():
-        words = F.regexp_replace(words, rf"\b{other}\b", kept)
+#: Words after "copyright" where a line goes on with a sentence and does not name a holder.
+_SENTENCE = (
+    r"notices?|holders?|owners?|ownership|licen[cs]es?|laws?|interests?|disclaimers?|statements?|permissions?|lines?|"
+    r"patents?|treaty|doctrines|and|or|of|on|in|is|are|if|also|like|those|resulting|the (?:software|library|program|work)"
+)
+COPYRIGHT_LINE = re.compile(
+    rf"^[^a-z0-9©\n]*(?:copyright\b(?!\s+(?:{_SENTENCE})\b)|\(c\)(?=\W*(?:\d{{4}}|copyright))|©)[^\n]*$", re.M
+)
+#: The same mark before a name; where "(b)" occurs too, it numbers a clause.
+MARKED_LINE = re.compile(r"^[^a-z0-9©\n]*\(c\)[^\n]*$", re.M)
+RESERVED_LINE = re.compile(r"^[^\w\n]*all rights reserved[^\w\n]*$", re.M)
+
+_BSD_WORDS = r"new|modified|revised|simplified|original|free|zero|clause|or|\d"
+_TITLE_NAMES = (
+    rf"mit|expat|mit x11|x11|isc|0bsd|zlib(?: libpng)?|apache|artistic|boost software|unicode|(?:(?:{_BSD_WORDS}) )*bsd(?: (?:{_BSD_WORDS}))*|"
+    r"(?:mozilla|eclipse|gnu(?: lesser| library| affero)? general) public|gnu free documentation|sil open font|"
+    r"do what the fuck you want to public"
+)
+_TITLE_DETAILS = (
+    r"version|v?\d+(?:st|nd|rd|th)?|mit|expat|x11|isc|bsd|clause|zlib|apache|mpl|gpl|lgpl|ofl|"
+    r"january|february|march|april|may|june|july|august|september|october|november|december"
+)
+#: A line, reduced to its words, that only names the licence, its version or its address.
+TITLE = re.compile(
+    rf"(?:the )?(?:{_TITLE_NAMES}) licen[cs]e(?: (?:{_TITLE_DETAILS}))*|version(?: (?:{_TITLE_DETAILS}))+|(?:the )?unlicense|"
+    r"creative commons legal code|cc0 1 0 universal|https? (?:www )?(?:apache|opensource|gnu) org licenses?(?: \w+){0,4}"
+)
+TITLE_CHARS = 200
+NOT_WORD = re.compile(r"[\W_]+")
+
+
+def _without_title(text: str) -> str:
+    """``text`` from its first line on that is no title; all of it if there is no other line."""
+    at = 0
+    while at < len(text):
+        end = text.find("\n", at)
+        end = len(text) if end < 0 else end
+        words = NOT_WORD.sub(" ", text[at : min(end, at + TITLE_CHARS)]).strip()
+        if words and (end - at > TITLE_CHARS or not TITLE.fullmatch(words)):
+            return text[at:]
+        at = end + 1
+    return text
+
+
+def canonical(text: str) -> str:
+    """Lower case, no titles, copyright lines or "All rights reserved", words only, one spelling for each word."""
+    text = text.lower()
+    if "copyright" in text or "(c)" in text or "©" in text:
+        text = COPYRIGHT_LINE.sub(" ", text)
+        if "(b)" not in text:
+            text = MARKED_LINE.sub(" ", text)
+    if "all rights reserved" in text:
+        text = RESERVED_LINE.sub(" ", text)
+    words = NOT_WORD.sub(" ", _without_title(text)).strip()
+    for other, pattern, kept in SPELLINGS:
+        if other in words:
+            words = pattern.sub(kept, words)
+    for shown, pattern, kept in FILLED_IN:
+        if shown in words:
+            words = pattern.sub(kept, words)
     return words
 
 
+def _digest(words: str) -> str:
+    return hashlib.sha256(words.encode("utf-8", "replace")).hexdigest()
+
+
+def canonical_text(text: Column) -> Column:
+    """The column of ``canonical`` texts."""
+    return F.pandas_udf(lambda texts: texts.map(canonical, na_action="ignore"), "string")(text)
+
+
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = LICENCE_TEXTS) -> DataFrame:
     """The digests (``license_digest``, ``license_id``) of the known licence texts and notices."""
-    table = spark.createDataFrame(texts, "license_id string, text string")
-    digest = F.sha2(canonical_text(F.col("text")), 256).alias("license_digest")
-    return table.select(digest, "license_id").groupBy("license_digest").agg(F.min("license_id").alias("license_id"))
+    found: dict[str, str] = {}
+    for name, text in texts:
+        digest = _digest(canonical(text))
+        found[digest] = min(name, found.get(digest, name))
+    return spark.createDataFrame(list(found.items()), "license_digest string, license_id string")
 
 
 def scan_licences(
@@ -48,18 +152,27 @@ def scan_licences(
 
     ``license_id`` is set where the entire text is a known licence. ``notices`` lists, in
     order of name, the licences whose entire notice stands on a line of the text.
-    ``known`` is a list kept by hand, a few hundred rows, so it is inlined and broadcast. NULL texts
+    ``known`` is a list kept by hand, a few hundred rows, so every task gets all of it. NULL texts
     count as empty, and an empty text has no licence. Repeated rows give repeated rows.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    digests = F.transform(F.split(text, "\n"), lambda x: F.sha2(canonical_text(x), 256))
-    by_digest = F.create_map(*(F.lit(x) for row in known.collect() for x in row))
-    named = F.transform(digests, lambda x: F.try_element_at(by_digest, x))
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.sha2(canonical_text(text), 256).alias("license_digest"),
-        F.array_sort(F.array_distinct(F.array_compact(named))).alias("notices"),
-    )
-    return rows.join(F.broadcast(known), "license_digest", "left").select(
-        "doc_id", "license_digest", "license_id", "notices"
-    )
+    by_digest = {row.license_digest: row.license_id for row in known.collect()}
+
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for value in batch.column(1):
+                text = (value.as_py() or b"").decode("utf-8", "replace")
+                digest = _digest(canonical(text))
+                named = {by_digest.get(_digest(canonical(x))) for x in text.split("\n")}
+                rows.append((digest, by_digest.get(digest), sorted(named - {None})))
+            kinds = [pa.string(), pa.string(), pa.list_(pa.string())]
+            columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "license_digest", "license_id", "notices"])
+
+    schema = StructType([
+        StructField("doc_id", docs.schema[id_col].dataType),
+        StructField("license_digest", StringType()),
+        StructField("license_id", StringType()),
+        StructField("notices", ArrayType(StringType())),
+    ])
+    return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(scanned, schema)

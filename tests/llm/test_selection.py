@@ -1,6 +1,7 @@
 import random
 
 from tabkit.llm.importance import kth_largest, select_probable
+from tabkit.llm.licence_texts import LICENCE_TEXTS
 from tabkit.llm.licences import canonical_text, known_licences, scan_licences
 
 
@@ -59,3 +60,19 @@ def test_licences_match_whatever_their_spelling(spark, odd_docs, no_docs):
 def test_holders_named_in_conditions_are_not_copyright_lines(spark):
     rows = spark.createDataFrame([("The above copyright notice stays.\n(c) 1999 A\n© B",)], "t string")
     assert rows.select(canonical_text(rows.t)).first()[0] == "the above copyright notice stays"
+
+
+def test_whole_texts_of_common_licences_are_known(spark):
+    """Texts as they stand in projects; the holders are made up for the test."""
+    texts = dict(reversed(LICENCE_TEXTS))
+    heads = {
+        "MIT": "The MIT License (MIT)\n=====\n\nCopyright (c) 2020 Somebody\n\n",
+        "ISC": "ISC License\n\nCopyright 2020, Somebody\n\n",
+        "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, Somebody\nAll rights reserved.\n\n",
+        "BSD-2-Clause": "Copyright (c) 2020, Somebody.\n\nAll rights reserved.\n\n",
+    }
+    names = [*heads, "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense", "CC0-1.0"]
+    rows = [(x, heads.get(x, "") + texts[x]) for x in names]
+    rows += [("", texts["Apache-2.0"] + "\nNot for use on Sundays."), ("", "MIT License")]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()
+    assert sorted((r.doc_id, r.license_id or "") for r in found) == sorted((x, x) for x, _ in rows)
