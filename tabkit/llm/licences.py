@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tabkit.llm.licence_texts import LICENCE_TEXTS
+from tabkit.llm.licence_texts import LICENCE_TEXTS, SPDX_IDENTIFIERS
 
 #: Spellings that mean the same in a licence, with the one that is kept.
 EQUIVALENT_SPELLINGS = {
@@ -51,6 +51,29 @@ FILLED_IN = [
         re.compile(r"\bas is and .{1,200}? disclaims? all warranties with regard\b"),
         "as is and the author disclaims all warranties with regard",
     ),
+    (
+        "is free software you can",
+        re.compile(r"^.{1,100}? is free software you can redistribute\b"),
+        "this program is free software you can redistribute",
+    ),
+    (
+        "distributed in the hope",
+        re.compile(r"\bthis \w+ is distributed in the hope\b"),
+        "this program is distributed in the hope",
+    ),
+    (
+        "received a copy of the gnu",
+        re.compile(r"\balong with .{1,100}? if not\b"),
+        "along with this program if not",
+    ),
+    (
+        " under ",
+        re.compile(
+            r"^(?:(?:this|the) (?:\w+ ){1,3}is )?(?:licensed|released|distributed|(?:made )?available) under "
+            r"(?:the terms of )?(?:(?:the|an?) )?"
+        ),
+        "licensed under ",
+    ),
     ("including the next paragraph", re.compile(r" including the next paragraph\b"), ""),
     (
         "in no event shall",
@@ -93,6 +116,27 @@ TITLE = re.compile(
 )
 TITLE_CHARS = 200
 NOT_WORD = re.compile(r"[\W_]+")
+#: Lines without words part paragraphs, also within comments.
+PARAGRAPH_END = re.compile(r"\n[\W_]*\n")
+
+_SPDX_ID = r"\(*[a-z0-9][a-z0-9.+-]*\)*"
+#: The tag with an expression such as "(MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0".
+SPDX_TAG = re.compile(
+    rf"\bspdx[- ]licen[cs]e[- ]identifier[ \t]*:[ \t]*({_SPDX_ID}(?:(?:[ \t]+(?:and|or|with)[ \t]+|[ \t]*/[ \t]*){_SPDX_ID})*)"
+)
+
+
+def _identifiers() -> dict[str, str]:
+    """The identifiers by their lower case; the old ones of the GNU licences stand for those in use."""
+    found = {}
+    for name in SPDX_IDENTIFIERS:
+        old = f"{name}-only" in SPDX_IDENTIFIERS
+        found[name.lower()] = f"{name}-only" if old else name
+        found.setdefault(f"{name.lower()}+", f"{name}-or-later" if old else name)
+    return found
+
+
+IDENTIFIERS = _identifiers()
 
 
 def _without_title(text: str) -> str:
@@ -131,6 +175,15 @@ def _digest(words: str) -> str:
     return hashlib.sha256(words.encode("utf-8", "replace")).hexdigest()
 
 
+def tagged_licences(text: str) -> set[str]:
+    """The licences that SPDX tags in ``text`` name."""
+    text = text.lower()
+    if "spdx" not in text:
+        return set()
+    names = (x.strip("().-") for tag in SPDX_TAG.findall(text) for x in re.split(r"[\s/]+", tag))
+    return {IDENTIFIERS[x] for x in names if x in IDENTIFIERS}
+
+
 def canonical_text(text: Column) -> Column:
     """The column of ``canonical`` texts."""
     return F.pandas_udf(lambda texts: texts.map(canonical, na_action="ignore"), "string")(text)
@@ -151,9 +204,10 @@ def scan_licences(
     """One row per document: its canonical digest, its licence and the notices in it.
 
     ``license_id`` is set where the entire text is a known licence. ``notices`` lists, in
-    order of name, the licences whose entire notice stands on a line of the text.
-    ``known`` is a list kept by hand, a few hundred rows, so every task gets all of it. NULL texts
-    count as empty, and an empty text has no licence. Repeated rows give repeated rows.
+    order of name, the licences whose entire notice is a line or a paragraph of the text, and
+    those that SPDX tags name. ``known`` is a list kept by hand, some thousand rows, so
+    every task gets all of it. NULL texts count as empty, and an empty text has no licence.
+    Repeated rows give repeated rows.
     """
     by_digest = {row.license_digest: row.license_id for row in known.collect()}
 
@@ -163,8 +217,9 @@ def scan_licences(
             for value in batch.column(1):
                 text = (value.as_py() or b"").decode("utf-8", "replace")
                 digest = _digest(canonical(text))
-                named = {by_digest.get(_digest(canonical(x))) for x in text.split("\n")}
-                rows.append((digest, by_digest.get(digest), sorted(named - {None})))
+                pieces = {*text.split("\n"), *PARAGRAPH_END.split(text)} - {text}
+                named = {by_digest.get(digest), *(by_digest.get(_digest(canonical(x))) for x in pieces)}
+                rows.append((digest, by_digest.get(digest), sorted((named | tagged_licences(text)) - {None})))
             kinds = [pa.string(), pa.string(), pa.list_(pa.string())]
             columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "license_digest", "license_id", "notices"])

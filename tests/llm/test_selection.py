@@ -76,3 +76,38 @@ def test_whole_texts_of_common_licences_are_known(spark):
     rows += [("", texts["Apache-2.0"] + "\nNot for use on Sundays."), ("", "MIT License")]
     found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()
     assert sorted((r.doc_id, r.license_id or "") for r in found) == sorted((x, x) for x, _ in rows)
+
+
+def test_standard_notices_of_source_files_are_found(spark):
+    """Heads of source files, made up for the test around the licences' own notices."""
+    apache = """/*
+ * Copyright 2020 Somebody
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License"); you may
+ * not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */
+int main;"""
+    gnu = """# Copyright (C) 2020 Somebody
+# This {} is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {} as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version.
+#
+# It is useful.
+"""
+    heads = {
+        '// Licensed under the Apache License, Version 2.0 (the "License");\nint main;': ["Apache-2.0"],
+        apache: ["Apache-2.0"],
+        gnu.format("program", "General Public License", 2): ["GPL-2.0-or-later"],
+        gnu.format("library", "Lesser General Public License", 2.1): ["LGPL-2.1-or-later"],
+        "// SPDX-License-Identifier: (MPL-2.0 OR GPL-2.0+) AND Zlib\nint main;": ["GPL-2.0-or-later", "MPL-2.0", "Zlib"],
+        "Text.\nThis project is released under the MIT License.\n": ["MIT"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Some text that is licensed under no terms.\n\nSPDX-License-Identifier: Nonesuch": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(heads)), "doc_id long, text string")
+    found = {r.doc_id: r.notices for r in scan_licences(rows, known_licences(spark)).collect()}
+    assert [found[k] for k in range(len(heads))] == list(heads.values())
