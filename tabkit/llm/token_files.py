@@ -2,7 +2,7 @@
 
 A token file set is a folder with two Parquet tables. ``ranks`` lists the token ids from
 the most to the least frequent. ``tokens`` has one row per document, in ascending order of
-id over its parts: ``control`` holds two bits per token, the number of bytes of its rank
+id within its files and from each numbered file to the next: ``control`` holds two bits per token, the number of bytes of its rank
 less one, and ``data`` the ranks' bytes, lowest first. Both are padded with the rank 0 to a
 multiple of four tokens.
 """
@@ -174,7 +174,8 @@ def write_token_files(tokens: DataFrame, path: str, counts: DataFrame | None = N
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     rows = tokens.select("doc_id", "ids").mapInArrow(packed, f"doc_id {kind}, n_tokens long, control binary, data binary, part int")
-    ordered = rows.repartition("part").sortWithinPartitions("part", "doc_id")
+    # Each part becomes the file of its number; a hash of the part would mix up their order.
+    ordered = rows.repartitionById(len(edges) + 1, "part").sortWithinPartitions("doc_id")
     ordered.write.option("compression", "none").parquet(f"{path}/tokens")
     table = pa.table({"rank": np.arange(len(order)), "token_id": order}).to_pandas()
     spark.createDataFrame(table, "rank long, token_id long").coalesce(1).write.parquet(f"{path}/ranks")

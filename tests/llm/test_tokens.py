@@ -2,9 +2,11 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tabkit.llm import token_files
 from tabkit.llm.encoding import token_ids
 from tabkit.llm.packing import Limits, pack_sequences
 from tabkit.llm.splitting import NUMBER, WHITE, character_classes
@@ -71,6 +73,18 @@ def test_token_files_hold_every_document_in_order(spark, odd_docs, no_docs, toke
     assert document_offsets(read_token_files(spark, empty)).count() == 0
 
 
+def test_files_follow_each_other_in_order_of_id(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "PART_DOCS", 100)
+    ids = F.unhex(F.lit("0100000002000000")).alias("ids")
+    path = new_output_path(spark, "token_files")
+    write_token_files(spark.range(2000).select((F.col("id") * 7919 % 2003).alias("doc_id"), ids).repartition(5), path)
+    files = sorted(spark.read.parquet(f"{path}/tokens").inputFiles())
+    found = [r.doc_id for x in files for r in spark.read.parquet(x).select("doc_id").collect()]
+    assert len(files) > 10 and len(found) == 2000 and found == sorted(found)
+    offsets = document_offsets(read_token_files(spark, path)).orderBy("doc_id").collect()
+    assert [r.start for r in offsets] == list(range(0, 4000, 2))
+
+
 def test_classes_follow_the_library():
     """Every letter and number stays with a plain one in the library's pieces, and nothing else does."""
     classes, splitter = character_classes(), ByteLevel(add_prefix_space=False, use_regex=True)
