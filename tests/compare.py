@@ -1,12 +1,30 @@
-"""Row-set comparison of a Spark result with a DuckDB result."""
+"""Test tables and the row-set comparison of a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = ["adverts", "advert_lines", "brand_groups", "name_keywords", "band_edges"]
+
+
+def data_root(sf: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
+def duck(root: str):
+    """A DuckDB connection with the advert tables below ``root`` as views."""
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v):
     if v is None:

@@ -1,16 +1,9 @@
-import os
 import tempfile
 
 import pytest
 
 from tabkit.session import build_session
-
-TABLES = ["adverts", "advert_lines", "brand_groups", "name_keywords", "band_edges"]
-
-
-def data_root(sf: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, sf)
+from tests.compare import data_root
 
 
 @pytest.fixture(scope="session")
@@ -41,14 +34,3 @@ def root_mid():
 @pytest.fixture(scope="session")
 def root_odd():
     return data_root("odd")
-
-
-def duck(root: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import data_root, duck
+from tests.compare import assert_same_rows, data_root, duck
 from tabkit.plans import prepared
 
 CASES = [

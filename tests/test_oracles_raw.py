@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import duck
+from tests.compare import assert_same_rows, data_root, duck
 from tabkit.plans import cleaned, raw
 
 CASES = [
@@ -45,7 +44,5 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_sql(spark, fn, sql, sf):
-    from conftest import data_root
-
     root = data_root(sf)
     assert_same_rows(fn(spark, root), duck(root), sql)
