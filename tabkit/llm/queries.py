@@ -11,6 +11,7 @@ from tabkit.llm import (
     importance,
     licences,
     packing,
+    phrases,
     repeats,
     sharding,
     simhash,
@@ -110,3 +111,9 @@ def licences_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are a licence text, and which carry licence notices?"""
     docs = read_table(spark, root, "documents")
     return licences.scan_licences(docs, licences.known_licences(spark))
+
+
+def phrases_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which 2000 phrases of each language belong together most strongly?"""
+    found = phrases.top_phrases(phrases.score_phrases(read_table(spark, root, "documents"), min_count=10), 2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
