@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tabkit.llm import (
     licences,
     packing,
     phrases,
+    pieces,
     repeats,
     sharding,
     simhash,
@@ -117,3 +120,16 @@ def phrases_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which 2000 phrases of each language belong together most strongly?"""
     found = phrases.top_phrases(phrases.score_phrases(read_table(spark, root, "documents"), min_count=10), 2000)
     return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def piece_ids_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What are each document's SentencePiece ids, and what text do they decode to?"""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    both = pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
