@@ -92,20 +92,22 @@ def count_in_shards(docs: DataFrame, support_per_byte: float) -> DataFrame:
 
 
 def count_phrases(docs: DataFrame, min_count: int) -> DataFrame:
-    """``lang``, ``words``, ``count`` and ``longer``: exact counts of words and pairs that occur ``min_count`` times.
+    """``lang``, ``words``, ``next`` and ``count``: exact counts of what occurs ``min_count`` times.
 
-    ``longer`` holds the words that follow a pair that often, each with its count. The
-    row with empty ``words`` counts all words of its language.
+    ``words`` is a word, or a pair of words; where it is a pair, ``next`` may be the word
+    after it. The row with empty ``words`` counts all words of its language.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counts = count_in_shards(docs, min_count / max(size, 1))
     if size < min_count * SHARD_BYTES:
         reported = counts.select("lang", "words").distinct()
         counts = count_in_shards(docs, 0).join(reported, ["lang", "words"], "left_semi")
+    # All that concerns a pair is in one partition, so that both sums need one shuffle.
     each = counts.repartition("lang", "words").groupBy("lang", "words", "next").agg(F.sum("count").alias("count"))
-    often = (F.col("count") >= min_count) & F.col("next").isNotNull()
-    longer = F.collect_list(F.when(often, F.struct("next", "count")))
-    found = each.groupBy("lang", "words").agg(F.sum("count").alias("count"), longer.alias("longer"))
+    all_next, own_next = F.struct(F.lit(None).cast("string").alias("next"), "count"), F.struct("next", "count")
+    often = F.col("next").isNotNull() & (F.col("count") >= min_count)
+    both = F.when(often, F.array(all_next, own_next)).otherwise(F.array(all_next))
+    found = each.select("lang", "words", F.inline(both)).groupBy("lang", "words", "next").agg(F.sum("count").alias("count"))
     return found.where((F.col("count") >= min_count) | (F.col("words") == ""))
 
 
@@ -126,23 +128,21 @@ def score_phrases(docs: DataFrame, min_count: int = 10, lang_col: str = "lang",
     docs = docs.select(lang.alias("lang"), text.alias("text"))
     counted = write_result(count_phrases(docs, min_count), "phrase_counts")
     sizes = counted.where("words = ''").select("lang", F.col("count").alias("n"))
-    parts = counted.where("words != ''").select("lang", "words", "count")
+    parts = counted.where("words != '' AND next IS NULL").select("lang", "words", "count")
 
     def cut(left: Column, right: Column, k: int) -> Column:
         return F.struct(left.alias("left"), right.alias("right"), F.lit(k).alias("k"))
 
-    word = F.split("words", " ")
-    pairs = counted.where("words LIKE '% %'")
-    two = pairs.select("lang", F.col("words").alias("phrase"), F.col("count").alias("a"), F.array(cut(word[0], word[1], 1)).alias("cuts"))
-    three = pairs.select("lang", "words", F.explode("longer").alias("more")).select(
+    first, second = (F.split("words", " ")[k] for k in (0, 1))
+    after = F.col("next")
+    cut_pair = F.array(cut(first, second, 1))
+    cut_triple = F.array(cut(first, F.concat_ws(" ", second, after), 1), cut(F.col("words"), after, 2))
+    cuts = counted.where("words LIKE '% %'").select(
         "lang",
-        F.concat_ws(" ", "words", "more.next").alias("phrase"),
-        F.col("more.count").alias("a"),
-        F.array(
-            cut(word[0], F.concat_ws(" ", word[1], F.col("more.next")), 1), cut(F.col("words"), F.col("more.next"), 2)
-        ).alias("cuts"),
+        F.concat_ws(" ", "words", "next").alias("phrase"),
+        F.col("count").alias("a"),
+        F.inline(F.when(after.isNull(), cut_pair).otherwise(cut_triple)),
     )
-    cuts = two.union(three).select("lang", "phrase", "a", F.inline("cuts"))
     for side, name in (("left", "l"), ("right", "r")):
         own = parts.select("lang", F.col("words").alias(side), F.col("count").alias(name))
         cuts = cuts.join(own, ["lang", side])
