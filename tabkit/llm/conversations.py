@@ -9,8 +9,8 @@ stacks share their lower parts, and of equal stacks only the cheapest way goes o
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterator, Sequence
+from functools import cache, lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -68,7 +68,7 @@ def read(stack: Stack, role: str) -> Stack | None:
     return stack
 
 
-def cheapest_edits(turns: list[tuple[str, str]]) -> tuple[int, str]:
+def cheapest_edits(turns: Sequence[tuple[str, str]]) -> tuple[int, str]:
     """(cost, edits) that make turns, each an initial of its role and a fault, a legal conversation.
 
     Of equally cheap ways, the one whose edits come first as text is taken.
@@ -111,6 +111,11 @@ def cheapest_edits(turns: list[tuple[str, str]]) -> tuple[int, str]:
     return cost, "".join([*settled, edits])
 
 
+#: Short conversations often have the same roles and faults.
+SHORT = 12
+edits_of_short = lru_cache(100_000)(cheapest_edits)
+
+
 def edited(turns: list[tuple[str, str]], edits: str) -> list[dict[str, str]]:
     """The turns (role, text) after their edits."""
     kept, left, stack = [], iter(turns), (START, None)
@@ -132,7 +137,7 @@ def repair(turns: list[tuple[int | None, str | None, str | None]]) -> dict:
         faults.append(BLANK if not end else DUPLICATE if turn in seen else SOUND if end[-1] in ".!?" else CUT_OFF)
         seen.add(turn)
     roles = [role[:1] for role, _ in said]
-    cost, edits = cheapest_edits(list(zip(roles, faults)))
+    cost, edits = (edits_of_short if len(said) <= SHORT else cheapest_edits)(tuple(zip(roles, faults)))
     numbers = {x for x, _, _ in turns if x is not None}
     return {
         "gaps": max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,

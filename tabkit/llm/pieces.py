@@ -58,7 +58,7 @@ class WordTable:
             return np.array([x for own in ids for x in own], np.int32), np.array([*map(len, ids)], np.int64)
         split = [MARKED_WORD.findall(x) for x in self.processor.normalize(texts)]
         words = pa.array([x for own in split for x in own], pa.large_string()).dictionary_encode()
-        distinct = self.segment(words.dictionary.to_pylist())
+        distinct = self.segment(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         table = np.frombuffer(b"".join(distinct), np.int32)
         sizes = np.array([*map(len, distinct)], np.int64) // 4
         at = words.indices.to_numpy()
@@ -103,6 +103,8 @@ def decode_pieces(docs: DataFrame, model: str, ids_col: str = "ids", name: str =
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
         decode = _table(shared.value).processor.decode
-        return pa.array([decode(x.values.to_pylist()) if x.is_valid and len(x.values) else "" for x in rows], pa.string())
+        # Scalars of pyarrow are slow to read one by one.
+        own = (x.values.to_numpy().tolist() if x.is_valid else [] for x in rows)
+        return pa.array([decode(ids) if ids else "" for ids in own], pa.string())
 
     return docs.withColumn(name, decoded(F.col(ids_col)))
