@@ -15,24 +15,42 @@ from pyspark.sql import functions as F
 from tabkit.functions.hashing import seeded_hash
 from tabkit.functions.lookup import BROADCAST_ROWS, INLINE_ROWS, collect_bounded, fits, lookup_join
 from tabkit.operators.ranking import rank_within
+from tabkit.sources.tables import write_result
 
 # Draw buckets per column for dictionaries too large to inline.
 DRAW_BUCKETS = 65_536
 
 
+def running_counts(counts: DataFrame) -> DataFrame:
+    """Add ``start``, ``end`` and ``total`` to counts per ``column`` and ``value``: running sums in value order.
+
+    The rows are dealt out by column and value, so a column with very many values is spread
+    over all tasks. Only one sum per column and partition takes part in the running sum over
+    partitions.
+    """
+    dealt = counts.repartitionByRange("column", "value").withColumn("__part", F.spark_partition_id())
+    dealt = write_result(dealt, "value_counts")
+    own = Window.partitionBy("column", "__part").orderBy("value")
+    earlier = Window.partitionBy("column").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy("column", "__part").agg(F.sum("count").alias("__sum"))
+    before = sums.select(
+        "column",
+        "__part",
+        F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before"),
+        F.sum("__sum").over(Window.partitionBy("column")).alias("total"),
+    )
+    ended = dealt.withColumn("__end", F.sum("count").over(own)).join(before, ["column", "__part"])
+    end = F.col("__before") + F.col("__end")
+    return ended.select("column", "value", "count", (end - F.col("count")).alias("start"), end.alias("end"), "total")
+
+
 def fit_frequency_imputer(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per (column, present value): its count and cumulative interval [start, end) in value order."""
     long = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         [], list(columns), "column", "value"
     )
     counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column").orderBy("value")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        counts.withColumn("start", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .withColumn("end", F.col("start") + F.col("count"))
-        .withColumn("total", F.sum("count").over(Window.partitionBy("column")))
-    )
+    return running_counts(counts)
 
 
 def _draw(seed: int, column: str, key: str, total: int) -> Column:
@@ -49,24 +67,20 @@ def apply_frequency_imputer(
     equal to its share. Present cells never change; a column without present
     values stays NULL. Columns keep their types.
     """
-    rows = collect_bounded(state.select("column", "value", "start", "end", "total"), INLINE_ROWS)
-    if rows is not None:
-        by_col: dict[str, list] = {}
-        for r in rows:
-            by_col.setdefault(r["column"], []).append(r)
-        out = df
-        for c in columns:
-            entries = sorted(by_col.get(c, []), key=lambda r: r["start"])
-            if not entries:
-                continue
-            u = _draw(seed, c, key, entries[0]["total"])
-            pick = None
-            for r in entries:
-                cond = u < F.lit(r["end"])
-                pick = F.when(cond, F.lit(r["value"])) if pick is None else pick.when(cond, F.lit(r["value"]))
-            out = out.withColumn(c, F.coalesce(F.col(c), pick.cast(df.schema[c].dataType)))
-        return out
-    return _impute_by_bucket_join(df, state, key, columns, seed)
+    sizes = {r["column"]: r["count"] for r in state.where(F.col("column").isin(*columns)).groupBy("column").count().collect()}
+    small = [c for c in columns if 0 < sizes.get(c, 0) <= INLINE_ROWS // len(columns)]
+    by_col: dict[str, list] = {}
+    for r in state.where(F.col("column").isin(*small)).orderBy("start").collect() if small else []:
+        by_col.setdefault(r["column"], []).append(r)
+    out = df
+    for c, entries in by_col.items():
+        u = _draw(seed, c, key, entries[0]["total"])
+        pick = None
+        for r in entries:
+            cond = u < F.lit(r["end"])
+            pick = F.when(cond, F.lit(r["value"])) if pick is None else pick.when(cond, F.lit(r["value"]))
+        out = out.withColumn(c, F.coalesce(F.col(c), pick.cast(df.schema[c].dataType)))
+    return _impute_by_bucket_join(out, state, key, [c for c in columns if sizes.get(c, 0) and c not in small], seed)
 
 
 def _impute_by_bucket_join(df: DataFrame, state: DataFrame, key: str, columns: Sequence[str], seed: int) -> DataFrame:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabkit.operators.keys import key_of, value_columns
 from tabkit.operators.quantiles import approx_quantiles, exact_quantiles
 from tabkit.operators.ranking import rank_within
 
@@ -28,19 +29,37 @@ def kind_of(dtype: T.DataType) -> str:
 
 
 def columns_of_kind(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> list[str]:
-    return [f.name for f in df.schema.fields if kind_of(f.dataType) == kind and f.name not in exclude]
+    """Columns of this kind, without the row key."""
+    return [c for c in value_columns(df) if kind_of(df.schema[c].dataType) == kind and c not in exclude]
 
 
 def select_by_type(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """One row per column: its Spark type name and kind (text, numeric or other)."""
-    rows = [
-        (f.name, f.dataType.simpleString(), kind_of(f.dataType))
-        for f in df.schema.fields
-        if f.name not in exclude
-    ]
+    """One row per column but the row key: its Spark type name and kind (text, numeric or other)."""
+    fields = [df.schema[c] for c in value_columns(df) if c not in exclude]
+    rows = [(f.name, f.dataType.simpleString(), kind_of(f.dataType)) for f in fields]
     return df.sparkSession.createDataFrame(rows, "column string, type string, kind string")
 
 
+def column_statistics(df: DataFrame) -> DataFrame:
+    """Per column: position, type and present values, with mean, min and max of numbers other than the row key."""
+    numeric = columns_of_kind(df, "numeric")
+
+    def described(i: int, c: str) -> Column:
+        value = F.col(f"`{c}`")
+        number = value.cast("double") if c in numeric else F.lit(None).cast("double")
+        return F.struct(
+            F.lit(i).alias("position"),
+            F.lit(c).alias("column"),
+            F.lit(df.schema[c].dataType.simpleString()).alias("type"),
+            F.count(value).alias("present"),
+            F.avg(number).alias("mean"),
+            F.min(number).alias("min"),
+            F.max(number).alias("max"),
+        )
+
+    return df.agg(F.array(*[described(i, c) for i, c in enumerate(df.columns, 1)]).alias("found")).select(F.inline("found"))
+
+
 def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop named columns; fails when a name is not a column of ``df``."""
     missing = [c for c in columns if c not in df.columns]
@@ -83,6 +102,7 @@ def duplicate_keys(df: DataFrame, key: str, time_column: str) -> DataFrame:
 
 def table_profile(df: DataFrame, key: str | None = None) -> DataFrame:
     """Per column (the key left out): 1-based position, type, non-NULL count and table row count."""
+    key = key or key_of(df)
     cols = [f for f in df.schema.fields if f.name != key]
     counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(f.name)).alias(f.name) for f in cols])
     long = counts.unpivot("__rows", [f.name for f in cols], "column", "non_null")
@@ -106,12 +126,13 @@ def _as_double_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 DESCRIBE_PROBS = (0.25, 0.5, 0.75)
 
 
-def describe(df: DataFrame, columns: Sequence[str], approx: bool = False) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per numeric column.
+def describe(df: DataFrame, columns: Sequence[str] | None = None, approx: bool = False) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max per numeric column, by default all but the row key.
 
     Quartiles interpolate linearly at ``p * (count - 1)``. They are exact by
     default; ``approx`` gives one-pass approximate quartiles for very large inputs.
     """
+    columns = columns_of_kind(df, "numeric") if columns is None else columns
     long = _as_double_long(df, columns)
     extra = {
         "mean": F.avg("__v"),
@@ -140,8 +161,14 @@ def describe(df: DataFrame, columns: Sequence[str], approx: bool = False) -> Dat
     )
 
 
-def frequency_tables(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count of every present value of each column; rank 1 is the most frequent, ties by value."""
+def frequency_tables(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Count of every present value of each column, by default all text but the row key.
+
+    Rank 1 is the most frequent, ties by value.
+    """
+    columns = columns_of_kind(df, "text") if columns is None else columns
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column string, value string, count long, rank int")
     long = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         [], list(columns), "column", "value"
     )

@@ -20,7 +20,7 @@ from tabkit.operators.classes import class_distribution as category_shares
 from tabkit.operators.classes import class_summary, correlation_matrix
 from tabkit.operators.ranking import rank_within
 from tabkit.plans.cleaned import CLEAN_INPUTS, CLEAN_TEXT_COLUMNS, CLEANED_ADVERTS_SQL, OTHER, PREMIUM, clean_adverts
-from tabkit.plans.raw import KEY
+from tabkit.plans.raw import KEY, PLACEHOLDER
 from tabkit.sources.tables import read_table, stored_stage
 
 SEED = 42
@@ -29,6 +29,16 @@ BAGS = 10
 PREPARED_INPUTS = (*CLEAN_INPUTS, "band_edges")
 IMPUTED_COLUMNS = ["vehicleType", "gearbox", "fuelType", "notRepairedDamage"]
 BANDED_COLUMNS = ["postalCode", "kilometer"]
+# Every advert column with missing cells, and the value that stands for a missing one besides NULL.
+MISSING_TOKENS = {
+    "vehicleType": PLACEHOLDER,
+    "gearbox": PLACEHOLDER,
+    "powerPS": 0,
+    "model": PLACEHOLDER,
+    "monthOfRegistration": 0,
+    "fuelType": PLACEHOLDER,
+    "notRepairedDamage": PLACEHOLDER,
+}
 ENCODED_COLUMNS = ["vehicleType", "gearbox", "fuelType", "kilometer", "postalCode", "brand"]
 # Model features in their fixed order; category codes count as numbers.
 FEATURES = [
@@ -105,6 +115,19 @@ def frequency_impute(spark: SparkSession, root: str, seed: int = SEED) -> DataFr
     return features.frequency_impute(clean, KEY, IMPUTED_COLUMNS, seed).select(KEY, *IMPUTED_COLUMNS)
 
 
+def impute_every_column(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """All adverts with the missing cells of every column drawn from that column's own values.
+
+    ``filled`` counts the cells filled in a row. Rows with equal ``index`` get equal draws.
+    """
+    tokens = {c: F.lit(token) for c, token in MISSING_TOKENS.items()}
+    present = read_table(spark, root, "adverts").select(KEY, *[F.nullif(F.col(c), token).alias(c) for c, token in tokens.items()])
+    missing = F.array(*[F.col(c).isNull() for c in tokens]).alias("missing")
+    imputed = features.frequency_impute(present.select("*", missing), KEY, list(tokens), seed)
+    filled = sum((F.col("missing")[i] & F.col(c).isNotNull()).cast("int") for i, c in enumerate(tokens))
+    return imputed.select(KEY, *tokens, filled.alias("filled"))
+
+
 def prepare_listings(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """The encoded feature table; the dictionary is written beside it."""
     return prepared_tables(spark, root, seed)[2]
@@ -257,16 +280,20 @@ def class_imbalance(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
     return sampling.imbalance_ratio(train, "label")
 
 
+def feature_scaling(rows: DataFrame) -> dict[str, tuple[float, float]]:
+    """Mean and population std of each feature over the train split."""
+    train = rows.where(F.col("split") == "train")
+    return features.fit_standard_scaler(train.select(*[F.col("features")[i].alias(f) for i, f in enumerate(FEATURES)]), FEATURES)
+
+
+def scale_features(rows: DataFrame, scaling: dict[str, tuple[float, float]]) -> DataFrame:
+    scaled = F.array(*[features.scaled(F.col("features")[i], *scaling[f]) for i, f in enumerate(FEATURES)])
+    return rows.withColumn("features", scaled)
+
+
 def standardize_rows(rows: DataFrame) -> DataFrame:
     """Z-scores with the train split's mean and population std, applied to every split."""
-    wide = rows.select(KEY, "split", "label", *[F.col("features")[i].alias(f) for i, f in enumerate(FEATURES)])
-    state = features.fit_standard_scaler(wide.where(F.col("split") == "train"), FEATURES)
-    return wide.select(
-        KEY,
-        "split",
-        F.array(*[features.scaled(F.col(f), *state[f]) for f in FEATURES]).alias("features"),
-        "label",
-    )
+    return scale_features(rows, feature_scaling(rows)).select(KEY, "split", "features", "label")
 
 
 def standardize(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:

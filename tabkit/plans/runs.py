@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit.operators.keys import is_unique, set_key, value_columns
 from tabkit.plans import cleaned, ingest, prepared, raw, training
 from tabkit.plans.prepared import FEATURES
 from tabkit.session import new_output_path
@@ -91,17 +92,9 @@ def premium_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_key(spark: SparkSession, root: str) -> DataFrame:
-    """Each advert column with its role: ``index`` is the row identity, never a statistic or a feature."""
-    adverts = read_adverts(spark, root)
-    profiled = {r["column"] for r in raw.table_profile(spark, root).select("column").collect()}
-    rows = [
-        (
-            c,
-            "key" if c == raw.KEY else "value",
-            c in profiled,
-            c in FEATURES,
-        )
-        for c in adverts.columns
-    ]
+    """Make ``index`` the key of the adverts: which columns are left for statistics and features?"""
+    adverts = set_key(read_adverts(spark, root), raw.KEY)
+    values = value_columns(adverts)
+    rows = [(c, "value" if c in values else "key", c in values, c in values and c in FEATURES) for c in adverts.columns]
     out = spark.createDataFrame(rows, "column string, role string, in_statistics boolean, in_features boolean")
-    return out.withColumn("unique", F.lit(raw.key_uniqueness(spark, root).where("occurrences > 1").limit(1).count() == 0))
+    return out.withColumn("unique", F.lit(is_unique(adverts, raw.KEY)))

@@ -87,11 +87,16 @@ def early_stopping(spark: SparkSession, root: str, seed: int = SEED) -> DataFram
     return spark.createDataFrame([(best, stop, err)], "best_round int, stop_round int, best_error double")
 
 
+def kept_model(spark: SparkSession, root: str, seed: int = SEED):
+    """The boosted model up to its best round; returns (saved model, its path, scaled rows)."""
+    model, path, scaled, _, _, (best, _, _) = _curve(spark, root, seed)
+    return *trees.saved_first_rounds(spark, model, path, best + 1), scaled
+
+
 def boosted_trees(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    """The kept rounds of the boosted model: round, tree weight and node count."""
-    model, _, _, _, _, (best, _, _) = _curve(spark, root, seed)
-    weights = model.treeWeights
-    rows = [(r, float(weights[r]), int(model.trees[r].numNodes)) for r in range(best + 1)]
+    """The rounds of the kept boosted model: round, tree weight and node count."""
+    model = kept_model(spark, root, seed)[0]
+    rows = [(r, float(w), int(tree.numNodes)) for r, (w, tree) in enumerate(zip(model.treeWeights, model.trees))]
     return spark.createDataFrame(rows, "round int, tree_weight double, nodes int")
 
 
@@ -119,16 +124,14 @@ def balanced_forest(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
 def predictions(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Both models' class-1 probability and prediction for every labelled advert; stored.
 
-    The stored table is keyed by the saved models and the kept round, so the
-    reports that share the predictions score the rows once.
+    The stored table is keyed by the saved models, so the reports that share the
+    predictions score the rows once.
     """
-    model, path, scaled, forest_trees, _, (best, _, _) = _curve(spark, root, seed)
+    model, path, scaled = kept_model(spark, root, seed)
     models, rows = _forest(spark, root, seed)
 
     def build() -> DataFrame:
-        boosted_p = trees.prefix_probability(
-            scaled.select(KEY, "split", "label", "features"), forest_trees, model.treeWeights, best + 1
-        ).select(F.lit("boosted").alias("model"), KEY, "split", "label", "probability")
+        boosted_p = trees.boosted_probability(scaled.select(KEY, "split", "label", "features"), model).select(F.lit("boosted").alias("model"), KEY, "split", "label", "probability")
         forest_p = trees.forest_probability(rows.select(KEY, "split", "label", "features"), models).select(
             F.lit("forest").alias("model"), KEY, "split", "label", "probability"
         )
@@ -137,7 +140,7 @@ def predictions(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
         )
         return both.select("model", KEY, "split", F.col("label").cast("int"), "probability", "prediction")
 
-    params = {"seed": seed, "boosted": path, "best": best, "forest": [p for _, _, p in models]}
+    params = {"seed": seed, "boosted": path, "forest": [p for _, _, p in models]}
     return stored_stage(spark, "predictions", root, PREPARED_INPUTS, params, build)
 
 
@@ -153,9 +156,7 @@ def _ranked_importance(spark: SparkSession, values) -> DataFrame:
 
 
 def boosted_importance(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    """Feature importances of the kept rounds, fitted as a model of their own."""
-    best = _curve(spark, root, seed)[5][0]
-    model = boosted(spark, root, best + 1, seed)[0]
+    model = kept_model(spark, root, seed)[0]
     return _ranked_importance(spark, model.featureImportances.toArray().tolist())
 
 

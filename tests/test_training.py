@@ -4,7 +4,10 @@ import math
 
 import pytest
 
-from tabkit.plans import training
+from pyspark.sql import functions as F
+
+from tabkit.plans import prepared, scoring, training
+from tabkit.sources.tables import read_adverts
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +43,29 @@ def test_reports_cover_every_advert_once(spark, root_small, small_models):
     names = rows["label"].map(training.CLASS_NAMES)
     for (_, split, name), own in metrics.groupby(["model", "split", "class"]):
         assert own["support"].tolist() == [((rows["split"] == split) & (names == name)).sum()]
+
+
+def test_new_adverts_are_scored_one_by_one(spark, root_small, small_models):
+    scores = scoring.score_new_adverts(spark, root_small).toPandas()
+    assert scores["index"].is_unique and scores["probability"].between(0, 1).all()
+    labelled = scores.dropna(subset="label")
+    recalls = (labelled["prediction"] == labelled["label"]).groupby(labelled["label"]).mean()
+    assert len(recalls) == 2 and recalls.sum() > 1.2
+
+    # Gaps, and a category that no stored advert has.
+    odd = read_adverts(spark, root_small).where("price BETWEEN 500 AND 9000 AND powerPS BETWEEN 60 AND 200").limit(40)
+    odd = odd.withColumn("gearbox", F.when(F.col("index") % 2 == 0, "halbautomatik")).checkpoint()
+    together = {r["index"]: r["probability"] for r in scoring.score_adverts(spark, root_small, odd).collect()}
+    assert together and None not in together.values()
+    for index in sorted(together)[:2]:
+        alone = scoring.score_adverts(spark, root_small, odd.where(F.col("index") == index)).collect()
+        assert [r["probability"] for r in alone] == [together[index]]
+
+
+def test_stored_adverts_score_as_in_the_evaluation(spark, root_small, small_models):
+    """Prepared from the learned state, stored adverts get the features that the model was trained on."""
+    scored = scoring.score_adverts(spark, root_small, read_adverts(spark, root_small))
+    known = training.predictions(spark, root_small).where("model = 'boosted'").select("index", F.col("probability").alias("p"))
+    both = known.join(scored, "index", "left").toPandas()
+    assert len(both) == prepared.split_rows(spark, root_small).count()
+    assert (both["probability"] - both["p"]).abs().max() < 1e-12
