@@ -168,7 +168,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tupl
         if size > BLOCK_BYTES:
             yield names, texts
             names, texts, size = [], [], 0
-        names.append(name)
+        names.append(name or "")
         texts.append(text)
         size += len(text or "")
     yield names, texts
@@ -204,7 +204,9 @@ def find_contamination(
     ``hits``, their spans as word numbers (from, to, from, to, ...); ``items``, the items
     with occurring windows, sorted as strings; and the longest verbatim match with its
     item and first word. NULL and empty texts have no words, and items without words have
-    no windows. Items that share an id count as one.
+    no windows. Items that share an id count as one, and those without an id go by the empty
+    string. Of equally long matches the one of the first item counts, in the order of the
+    benchmark. An existing column called ``contamination`` is replaced.
 
     Each task sorts a suffix array of its texts, cut at ``window`` words, and searches all
     benchmark windows in it. The benchmark is broadcast in blocks of bounded size.

@@ -87,13 +87,15 @@ FILLED_IN = [
     ),
 ]
 
+#: How licences begin; one may stand in the same line as its holder.
+_GRANT = "permission is hereby granted|permission to use, copy|redistribution and use in source"
 #: Words after "copyright" where a line goes on with a sentence and does not name a holder.
 _SENTENCE = (
     r"notices?|holders?|owners?|ownership|licen[cs]es?|laws?|interests?|disclaimers?|statements?|permissions?|lines?|"
     r"patents?|treaty|doctrines|and|or|of|on|in|is|are|if|also|like|those|resulting|the (?:software|library|program|work)"
 )
 COPYRIGHT_LINE = re.compile(
-    rf"^[^a-z0-9©\n]*(?:copyright\b(?!\s+(?:{_SENTENCE})\b)|\(c\)(?=\W*(?:\d{{4}}|copyright))|©)[^\n]*$", re.M
+    rf"^[^a-z0-9©\n]*(?:copyright\b(?!\s+(?:{_SENTENCE})\b)|\(c\)(?=\W*(?:\d{{4}}|copyright))|©)[^\n]*?(?={_GRANT}|$)", re.M
 )
 #: The same mark before a name; where "(b)" occurs too, it numbers a clause.
 MARKED_LINE = re.compile(r"^[^a-z0-9©\n]*\(c\)[^\n]*$", re.M)

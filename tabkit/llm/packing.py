@@ -24,7 +24,7 @@ CUT_TRIES = 8
 OUT_ROWS = 8192
 
 SCHEMA = (
-    "start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long, sequence_id long, offset long"
+    "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, loss_tokens long"
 )
 
 
@@ -161,14 +161,14 @@ def count_up(n: int) -> np.ndarray:
 
 
 def _packed(limits: Limits, key_type: pa.DataType, encode: Callable[[pa.Array], Iterator[list[bytes]]] | None = None):
-    names = ["start", "length", "ids_crc32", "doc_tokens", "loss_tokens", "sequence_id", "offset"]
+    names = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"]
 
     def rows(sequence: list[Piece], number: int) -> Iterator[tuple]:
         offset = 0
         for x in sequence:
             length = x.end - x.start
             crc = zlib.crc32(x.ids[4 * x.start : 4 * x.end])
-            yield x.key, x.start, length, crc, len(x.ids) // 4, int(x.loss[x.end] - x.loss[x.start]), number, offset
+            yield x.key, x.start, length, crc, len(x.ids) // 4, number, offset, int(x.loss[x.end] - x.loss[x.start])
             offset += length
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:

@@ -68,3 +68,10 @@ def test_contaminated_documents_go(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count() - 1
     assert drop_contaminated(no_docs, benchmark).count() == 0
     assert find_contamination(odd_docs, benchmark.limit(0)).where(is_contaminated()).count() == 0
+
+
+def test_items_without_an_id_go_by_the_empty_string(spark):
+    items = spark.createDataFrame([(None, "alpha beta"), ("7", "beta gamma"), (None, None)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "alpha beta gamma")], "doc_id long, text string")
+    found = find_contamination(docs, items).first().contamination
+    assert (found["items"], found.n_hit, found.longest_words) == (["", "7"], 3, 2)

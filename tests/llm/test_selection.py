@@ -73,6 +73,7 @@ def test_whole_texts_of_common_licences_are_known(spark):
     }
     names = [*heads, "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense", "CC0-1.0"]
     rows = [(x, heads.get(x, "") + texts[x]) for x in names]
+    rows += [(x, "Copyright (c) 2020 Somebody " + " ".join(texts[x].split())) for x in ("MIT", "ISC", "BSD-2-Clause")]
     rows += [("", texts["Apache-2.0"] + "\nNot for use on Sundays."), ("", "MIT License")]
     found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()
     assert sorted((r.doc_id, r.license_id or "") for r in found) == sorted((x, x) for x, _ in rows)
