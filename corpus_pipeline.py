@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Each stage takes (spark, docs, folder of tables), works on all documents that its
-predecessor kept, and is written as Parquet before the next one reads it.
+predecessor kept, and is written as Parquet before the next one reads it. NULL texts count
+as empty ones, so one of them stays; of equal texts the row with the largest id does. Rows
+with equal ids are judged by their own texts. Documents may have any further columns, which stay.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabkit.llm import contamination, exact_copies, importance, queries, simhash
 from tabkit.sources.tables import read_table, write_result
@@ -14,8 +17,8 @@ from tabkit.sources.tables import read_table, write_result
 
 def keep_probable(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that the quality classifier draws."""
-    drawn = importance.select_probable(docs, queries.wanted_labels(spark, root))
-    return drawn.where("selected").select(docs.columns)
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return importance.select_probable(packed, queries.wanted_labels(spark, root)).where("selected").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
