@@ -9,6 +9,7 @@ text are those of its words in order.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -44,7 +45,7 @@ class WordTable:
             self.ids = dict(self.fixed)
         new = [x for x in words if x not in self.ids]
         for word, ids in zip(new, self.processor.encode([x[1:] for x in new], num_threads=1)):
-            self.ids[word] = np.array(ids, np.int32).tobytes()
+            self.ids[word] = array("i", ids).tobytes()
         found = list(map(self.ids.__getitem__, words))
         for word in new:
             if len(word) > MAX_WORD_CHARS:
