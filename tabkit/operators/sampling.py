@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions.hashing import HASH_BITS, seeded_hash
+from tabkit.sources.tables import write_result
 
 # Aim for about this many rows per hash bucket.
 ROWS_PER_BUCKET = 50_000
@@ -124,30 +125,47 @@ def stratified_split(
     return hashed.withColumn("split", split).drop("__h")
 
 
+def _lowest_hashes(rows: DataFrame, key: str, seed: int, bags: int, m: int, size: int) -> tuple[DataFrame, dict]:
+    """Stored rows (``bag``, ``__h``, columns of ``rows``) with at least the ``m`` lowest hashes of each bag, and their number per bag.
+
+    Hashes are spread evenly, so ``m`` of ``size`` rows lie below about that share of their range. The
+    bound leaves room for chance, and is doubled should a bag still fall short.
+    """
+    share = (m + 6 * math.sqrt(m) + 6) / max(1, size)
+    hashes = F.transform(
+        F.sequence(F.lit(0), F.lit(bags - 1)),
+        lambda b: F.struct(b.alias("bag"), seeded_hash(seed, F.concat(F.lit("bag:"), b.cast("string")), key).alias("__h")),
+    )
+    while True:
+        bound = F.lit(int(min(1.0, share) * (1 << HASH_BITS)))
+        low = rows.select("*", F.explode(F.filter(hashes, lambda x: x["__h"] <= bound)).alias("__bag")).select("__bag.*", *rows.columns)
+        low = write_result(low, "bag_candidates")
+        sizes = {r[0]: int(r[1]) for r in low.groupBy("bag").count().collect()}
+        if share >= 1 or all(sizes.get(b, 0) >= m for b in range(bags)):
+            return low, sizes
+        share *= 2
+
+
 def balanced_bags(
     df: DataFrame, key: str, label: str, seed: int, bags: int = 10
 ) -> DataFrame:
     """Class-balanced bags: every minority row and exactly that many majority rows per bag.
 
     Majority rows are chosen without replacement by a seeded order that differs
-    per bag. Returns one row per (bag, chosen row) with ``bag``, the key and the label.
+    per bag; only those near the front of a bag's order are copied for it. Returns one row per (bag, chosen row) with ``bag``, the key and the label.
     """
     class_counts = {r[0]: int(r[1]) for r in df.groupBy(label).count().collect()}
     if len(class_counts) < 2:
         raise ValueError("balanced bags need two classes")
     minority = min(class_counts, key=lambda g: (class_counts[g], g))
     m = class_counts[minority]
-    majority_rows = df.where(F.col(label) != F.lit(minority)).select(key, label)
-    per_bag = majority_rows.select(
-        key, label, F.explode(F.sequence(F.lit(0), F.lit(bags - 1))).alias("bag")
-    ).withColumn("__h", seeded_hash(seed, F.concat(F.lit("bag:"), F.col("bag").cast("string")), key))
     majority_size = sum(v for g, v in class_counts.items() if g != minority)
-    thr = kth_thresholds(per_bag, "bag", "__h", key, {b: [m] for b in range(bags)}, {b: majority_size for b in range(bags)})
-    cond = None
+    candidates, sizes = _lowest_hashes(df.where(F.col(label) != F.lit(minority)).select(key, label), key, seed, bags, m, majority_size)
+    thr = kth_thresholds(candidates, "bag", "__h", key, {b: [m] for b in range(bags)}, sizes)
+    cond = F.lit(False)
     for b in range(bags):
-        c = (F.col("bag") == F.lit(b)) & within_first("__h", key, thr.get((b, m)))
-        cond = c if cond is None else cond | c
-    chosen = per_bag.where(cond).select("bag", key, label)
+        cond = cond | ((F.col("bag") == F.lit(b)) & within_first("__h", key, thr.get((b, m))))
+    chosen = candidates.where(cond).select("bag", key, label)
     minority_rows = df.where(F.col(label) == F.lit(minority)).select(
         F.explode(F.sequence(F.lit(0), F.lit(bags - 1))).alias("bag"), key, label
     )

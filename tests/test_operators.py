@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabkit.functions.hashing import seeded_hash
 from tabkit.operators import cleaning, classes, features, metrics, profile, quantiles, ranking, sampling
 from tabkit.models.trees import early_stop
 from tabkit.plans import raw
@@ -124,6 +125,31 @@ def test_correlation_constant_is_null(spark):
     assert r[("a", "x")] == r[("x", "a")] and r[("x", "x")] == 1.0
 
 
+def test_correlations_of_present_pairs(spark):
+    """Gaps in different places, a mean far above the spread, and columns that never meet."""
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(5)
+    table = pd.DataFrame({"a": rng.normal(1e9, 1, 500), "b": rng.normal(size=500), "c": rng.normal(size=500)})
+    table["b"] += table["a"] - 1e9
+    table.loc[::3, "a"], table.loc[1::4, "b"], table.loc[::2, "c"] = np.nan, np.nan, np.nan
+    table["d"] = np.where(table["c"].isna(), 7.1, np.nan)
+    rows = [tuple(None if x != x and k % 2 else x for x in row) for k, row in enumerate(table.itertuples(index=False))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    found = {(r["left"], r["right"]): r for r in classes.correlation_matrix(df, list("abcd")).collect()}
+    assert len(found) == 16
+    for (x, y), row in found.items():
+        both = table[[x, y]].dropna() if x != y else table[[x]].dropna()
+        assert row["rows"] == len(both)
+        if "d" in (x, y):
+            assert row["r"] is None
+        else:
+            assert math.isclose(row["r"], 1.0 if x == y else both.corr().iloc[0, 1], abs_tol=1e-6)
+    empty = classes.correlation_matrix(df.where("false"), ["a", "b"]).collect()
+    assert [(r["r"], r["rows"]) for r in empty] == [(None, 0)] * 4
+
+
 def test_frequency_impute_shares_and_partitioning(spark):
     rows = [(i, "a") for i in range(6)] + [(6 + i, "b") for i in range(3)] + [(9, "c")] + [(100 + i, None) for i in range(10000)]
     df = spark.createDataFrame(rows, "k long, v string")
@@ -176,6 +202,14 @@ def test_balanced_bags_and_ratio(spark):
     assert len(set(picks)) == 4
 
 
+def test_balanced_bags_hold_the_lowest_hashes(spark):
+    df = spark.range(5000).selectExpr("id AS index", "int(id % 50 = 0) AS label")
+    order = df.where("label = 0").select("index", *[seeded_hash(9, f"bag:{b}", "index").alias(f"h{b}") for b in range(3)]).toPandas()
+    bags = sampling.balanced_bags(df, "index", "label", seed=9, bags=3).where("label = 0").toPandas()
+    for b in range(3):
+        assert sorted(bags.loc[bags["bag"] == b, "index"]) == sorted(order.nsmallest(100, f"h{b}")["index"])
+
+
 def test_standard_scaler(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double")
     state = features.fit_standard_scaler(df, ["x"])
