@@ -1,8 +1,8 @@
 """Quality selection by importance resampling.
 
 Two generative models over hashed byte n-grams are counted: one on texts labelled as
-wanted, one on all texts. Documents get the log ratio of the two as their weight and
-are drawn without replacement by Gumbel top-k.
+wanted, one on all texts. The log weight of a document is the sum of its n-grams' log
+ratios, and documents are drawn without replacement by Gumbel top-k.
 """
 
 from __future__ import annotations
@@ -22,21 +22,24 @@ GRAM_BYTES = 5
 BUCKET_BITS = 20
 #: Labelled documents used at most, wanted and unwanted together.
 MAX_LABELLED = 20_000
-#: Counts added to both models, so that rare n-grams say little.
-SMOOTHING = 20.0
-#: Share of the random part in the draw, in units of the spread among wanted texts.
-TEMPERATURE = 0.02
+#: Count added to both models.
+SMOOTHING = 1.0
+#: Only n-grams count whose number among the wanted texts is this many standard deviations
+#: from the expected one. Chance differences of common n-grams would otherwise add up in long texts.
+MIN_DEVIATIONS = 6.0
+#: The most that one n-gram adds in favour of a text, so that a repeated passage doesn't outweigh
+#: what speaks against it.
+MAX_RATIO = 0.1
 #: Weights are kept as whole numbers, so that sums do not depend on their order.
 UNIT = 1 << 20
 
 
 @dataclass
 class ImportanceModel:
-    """``weights`` per bucket, and the score from which on documents are accepted."""
+    """Log ratios per bucket, and the score from which on documents are accepted."""
 
     weights: np.ndarray
     threshold: float
-    spread: float
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,22 +69,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])], ["bucket", "n", "wanted"])
 
 
+def log_ratios(everything: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Log ratio of the two models for each bucket, from their counts; 0 where they differ by chance."""
+    expected = everything * (wanted.sum() / max(1.0, everything.sum()))
+    telling = np.abs(wanted - expected) > MIN_DEVIATIONS * np.sqrt(expected + 1)
+    ratio = np.log((wanted + SMOOTHING) / (expected + SMOOTHING))
+    return np.where(telling, np.minimum(MAX_RATIO, ratio), 0.0)
+
+
 def _scores(texts: pa.Array, weights: np.ndarray) -> pa.Array:
-    """Mean log ratio of each text's n-grams; n-grams that favour a text count as zero."""
+    """Sum of the log ratios of each text's n-grams."""
     out = np.zeros(len(texts))
     for first, end, data, offsets in slabs(texts):
         bucket, whole = _grams(data, offsets)
-        sums = np.zeros((2, len(data) + 1), np.int64)
-        np.cumsum(np.where(whole, weights[bucket], 0), out=sums[0, 1 : len(bucket) + 1])
-        np.cumsum(whole, out=sums[1, 1 : len(bucket) + 1])
-        sums[:, len(bucket) + 1 :] = sums[:, [len(bucket)]]
-        total, n = sums[:, offsets[1:]] - sums[:, offsets[:-1]]
-        out[first:end] = total / np.maximum(n, 1) / UNIT
+        sums = np.append(0, np.cumsum(np.where(whole, weights[bucket], 0)))
+        out[first:end] = np.diff(sums[np.minimum(offsets, len(bucket))]) / UNIT
     return pa.array(out)
 
 
 def score(docs: DataFrame, model: ImportanceModel, text_col: str = "text"):
-    """Column with the score of each text: 0 at best; an empty or NULL text scores 0."""
+    """Column with the log weight of each text; an empty or NULL text has 0."""
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("double")
@@ -124,9 +131,7 @@ def fit_importance(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     )
     everything, wanted = np.zeros((2, 1 << BUCKET_BITS))
     everything[counts["bucket"]], wanted[counts["bucket"]] = counts["n"], counts["wanted"]
-    expected = everything * (wanted.sum() / max(1.0, everything.sum()))
-    ratio = np.minimum(0.0, np.log((wanted + SMOOTHING) / (expected + SMOOTHING)))
-    model = ImportanceModel(np.rint(ratio * UNIT).astype(np.int64), -np.inf, 1.0)
+    model = ImportanceModel(np.rint(log_ratios(everything, wanted) * UNIT).astype(np.int64), -np.inf)
 
     held_out = docs.join(F.broadcast(sample.where((F.col(part) == 0) | ~F.col(marked))), id_col)
     judged = held_out.select(score(docs, model, text_col).alias("score"), F.col(marked).alias("wanted")).toPandas()
@@ -134,7 +139,7 @@ def fit_importance(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     if len(good) and len(bad):
         cuts = np.unique(judged["score"])
         loss = np.searchsorted(good, cuts) / len(good) + 1 - np.searchsorted(bad, cuts) / len(bad)
-        model.threshold, model.spread = float(cuts[np.argmin(loss)]), float(good.std()) or 1.0
+        model.threshold = float(cuts[np.argmin(loss)])
     return model
 
 
@@ -162,17 +167,16 @@ def select_probable(
 ) -> DataFrame:
     """Fit the models on ``docs`` and add ``score``, ``draw_key`` and ``selected`` to every row.
 
-    ``draw_key`` is the log weight plus Gumbel noise from the hashed id. The k largest are
+    ``score`` is the log weight, and ``draw_key`` adds Gumbel noise from the hashed id. The k largest are
     selected, where k is the number of documents whose score reaches the threshold.
     Rows with equal keys, as repeated rows have, are selected together. Existing columns
     with the names of the new ones are replaced.
     """
     model = fit_importance(docs, labels, id_col, text_col)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 12) + 0.5) / float(1 << 52)
-    weight = (F.col("score") - F.lit(max(model.threshold, -1e9))) / F.lit(model.spread * TEMPERATURE)
     rows = docs.drop(*({"score", "draw_key", "selected"} - {id_col, text_col}))
     scored = rows.withColumn("score", score(docs, model, text_col))
-    scored = scored.withColumn("draw_key", weight - F.log(-F.log(uniform)))
+    scored = scored.withColumn("draw_key", F.col("score") - F.log(-F.log(uniform)))
     keys = scored.select(F.col("draw_key").alias("key"), (F.col("score") >= model.threshold).alias("accepted"))
     keys = write_result(keys, "draw_keys")
     k = keys.where("accepted").count()

@@ -1,6 +1,10 @@
+import math
 import random
+from collections import Counter
 
-from tabkit.llm.importance import kth_largest, select_probable
+from pyspark.sql import functions as F
+
+from tabkit.llm.importance import MAX_RATIO, MIN_DEVIATIONS, SMOOTHING, kth_largest, select_probable
 from tabkit.llm.licence_texts import LICENCE_TEXTS
 from tabkit.llm.licences import canonical_text, known_licences, scan_licences
 
@@ -27,6 +31,37 @@ def test_unlabelled_documents_are_judged_rightly(spark):
     assert len(rows) == 2000 and len(wrong) < 40
 
 
+def test_scores_are_sums_of_log_ratios(spark):
+    docs = made_up_documents(spark, 600)
+    labels = spark.range(600).selectExpr("id AS doc_id", "id % 5 <> 0 AS wanted")
+    found = {r.doc_id: r for r in select_probable(docs, labels).collect()}
+    learnt = {r.id for r in spark.range(600).where("id % 5 <> 0").where(F.pmod(F.xxhash64("id"), F.lit(3)) > 0).collect()}
+
+    def grams(text):
+        return [text[k : k + 5] for k in range(len(text) - 4)]
+
+    everything = Counter(g for r in found.values() for g in grams(r.text))
+    wanted = Counter(g for k in learnt for g in grams(found[k].text))
+    share = wanted.total() / everything.total()
+    ratios = {}
+    for gram, n in everything.items():
+        telling = abs(wanted[gram] - n * share) > MIN_DEVIATIONS * math.sqrt(n * share + 1)
+        ratios[gram] = telling * min(MAX_RATIO, math.log((wanted[gram] + SMOOTHING) / (n * share + SMOOTHING)))
+    assert any(ratios.values())
+    for row in found.values():
+        assert math.isclose(row.score, sum(ratios[g] for g in grams(row.text)), abs_tol=1e-2)
+
+
+def test_documents_of_similar_weight_are_drawn_by_chance(spark):
+    """Half of the texts are accepted, and the others are close enough for some to be drawn in their place."""
+    keys = spark.range(4000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'a plain text', 'a plain tale') AS text")
+    labels = spark.range(4000).where("id % 4 = 0 OR id % 8 IN (1, 3)").selectExpr("id AS doc_id", "id % 8 <> 3 AS wanted")
+    one, two = ({r.doc_id for r in select_probable(keys, labels, seed=x).where("selected").collect()} for x in (1, 2))
+    assert len(one) == len(two) == 2000 and len(one - two) > 100
+    even = sum(x % 2 == 0 for x in one)
+    assert 1100 < even < 2000
+
+
 def test_without_labels_every_document_stays(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([], "doc_id long, wanted boolean")
     assert select_probable(odd_docs, labels).where("selected").count() == odd_docs.count()
