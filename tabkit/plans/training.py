@@ -8,6 +8,10 @@ unscaled features, one MLlib forest per class-balanced bag.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,10 @@ BOOST_DEPTH = 8
 BOOST_ROUNDS = (40, 120, 300)
 BOOST_STEP = 0.3
 PATIENCE = 15
+# Settings tried when tuning, and how many of them are fitted at the same time.
+TRIED_DEPTHS = (4, 8)
+TRIED_STEPS = (0.1, 0.3)
+PARALLEL_SETTINGS = 4
 # Forest: total trees over all bags and tree depth.
 FOREST_TREES = 100
 FOREST_DEPTH = 18
@@ -47,20 +55,21 @@ def _positive_weight(scaled: DataFrame) -> float:
     return float(row["ratio"])
 
 
-def boosted(spark: SparkSession, root: str, rounds: int, seed: int = SEED):
+def boosted(spark: SparkSession, root: str, rounds: int, seed: int, depth: int, step: float):
     """Fit or load the boosted model of so many rounds; returns (model, saved path, scaled rows)."""
     _, scaled = model_rows(spark, root, seed)
     weight = _positive_weight(scaled)
     train = scaled.where(F.col("split") == "train").select(KEY, "features", "label")
     model, path = trees.fit_boosted(
-        train, weight, BOOST_DEPTH, rounds, BOOST_STEP, seed, data_key=trees.files_key(scaled, "train")
+        train, weight, depth, rounds, step, seed, data_key=trees.files_key(scaled, "train")
     )
     return model, path, scaled
 
 
-def _curve(spark: SparkSession, root: str, seed: int):
+def _curve(spark: SparkSession, root: str, seed: int, depth: int | None = None, step: float | None = None):
+    """Boost until the patience is over; depth and step size are those of the reports unless given."""
     for rounds in BOOST_ROUNDS:
-        model, path, scaled = boosted(spark, root, rounds, seed)
+        model, path, scaled = boosted(spark, root, rounds, seed, depth or BOOST_DEPTH, step or BOOST_STEP)
         forest = trees.tree_arrays(spark, path)
         rows = scaled.where(F.col("split").isin("train", "validation"))
         curve = stored_stage(
@@ -100,6 +109,36 @@ def boosted_trees(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame
     return spark.createDataFrame(rows, "round int, tree_weight double, nodes int")
 
 
+def tuned_model(
+    spark: SparkSession, root: str, seed: int = SEED, depths: Sequence[int] = TRIED_DEPTHS, steps: Sequence[float] = TRIED_STEPS
+):
+    """Boost with every pair of a depth and a step size and keep the one with the lowest validation error.
+
+    Ties go to the smaller depth, then to the smaller step size. The settings are fitted side by side, and
+    fits that are saved already are loaded. Returns the saved model, its path, its setting, and for each
+    setting its best round and validation error.
+    """
+    settings = sorted(product(depths, steps))
+    model_rows(spark, root, seed)  # stored before the fits read it at the same time
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_SETTINGS, len(settings))) as pool:
+        curves = dict(zip(settings, pool.map(lambda x: _curve(spark, root, seed, *x), settings)))
+    results = {x: (best, error) for x, (*_, (best, _, error)) in curves.items()}
+    chosen = min(settings, key=lambda x: (results[x][1], x))
+    model, path = curves[chosen][:2]
+    return *trees.saved_first_rounds(spark, model, path, results[chosen][0] + 1), chosen, results
+
+
+def tune_boosted_trees(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Which depth and step size suit the boosted trees best, and how does that setting do on the test rows?"""
+    model, _, chosen, results = tuned_model(spark, root, seed)
+    test = model_rows(spark, root, seed)[1].where(F.col("split") == "test")
+    wrong = (F.col("probability") > 0.5).cast("int") != F.col("label")
+    error = trees.boosted_probability(test, model).agg(F.avg(wrong.cast("double"))).first()[0]
+    rows = [(*x, best, val, x == chosen, error if x == chosen else None) for x, (best, val) in results.items()]
+    names = "depth int, step_size double, best_round int, validation_error double, chosen boolean, test_error double"
+    return spark.createDataFrame(rows, names)
+
+
 def _forest(spark: SparkSession, root: str, seed: int):
     rows, _ = model_rows(spark, root, seed)
     key = trees.files_key(rows, "train", "bags", seed, BAGS)

@@ -6,6 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from tabkit.models import trees
 from tabkit.plans import prepared, scoring, training
 from tabkit.sources.tables import read_adverts
 
@@ -69,3 +70,18 @@ def test_stored_adverts_score_as_in_the_evaluation(spark, root_small, small_mode
     both = known.join(scored, "index", "left").toPandas()
     assert len(both) == prepared.split_rows(spark, root_small).count()
     assert (both["probability"] - both["p"]).abs().max() < 1e-12
+
+
+def test_tuning_keeps_the_setting_with_the_lowest_error(spark, root_small, small_models):
+    model, path, chosen, results = training.tuned_model(spark, root_small, depths=(3, 1), steps=(0.3, 0.1))
+    assert sorted(results) == [(1, 0.1), (1, 0.3), (3, 0.1), (3, 0.3)]
+    assert chosen == min(results, key=lambda x: (results[x][1], *x))
+    assert len(model.trees) == results[chosen][0] + 1 and type(model).load(path).treeWeights == model.treeWeights
+    small_models.setattr(training, "tuned_model", lambda *_: (model, path, chosen, results))
+    report = training.tune_boosted_trees(spark, root_small).toPandas().set_index(["depth", "step_size"])
+    assert report.index[report["chosen"]].tolist() == [chosen] and report["test_error"].notna().sum() == 1
+
+    scored = trees.boosted_probability(training.model_rows(spark, root_small)[1], model).toPandas()
+    errors = ((scored["probability"] > 0.5) != scored["label"]).groupby(scored["split"]).mean()
+    assert math.isclose(report.loc[chosen, "test_error"], errors["test"])
+    assert math.isclose(report.loc[chosen, "validation_error"], errors["validation"])
