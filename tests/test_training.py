@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabkit.models import trees
-from tabkit.plans import prepared, scoring, training
+from tabkit.plans import prepared, scoring, training, trials
 from tabkit.sources.tables import read_adverts
 
 
@@ -85,3 +85,12 @@ def test_tuning_keeps_the_setting_with_the_lowest_error(spark, root_small, small
     errors = ((scored["probability"] > 0.5) != scored["label"]).groupby(scored["split"]).mean()
     assert math.isclose(report.loc[chosen, "test_error"], errors["test"])
     assert math.isclose(report.loc[chosen, "validation_error"], errors["validation"])
+
+
+def test_trials_judge_all_algorithms_on_the_same_rows(spark, root_small, small_models):
+    rows = training.model_rows(spark, root_small)[0].where("split = 'validation'").toPandas()
+    found = trials.algorithm_trials(spark, root_small).toPandas()
+    assert sorted(set(found["algorithm"])) == ["bayes", "boosted", "forest", "neighbours", "network"] and len(found) == 10
+    for _, own in found.groupby("algorithm"):
+        assert own.set_index("label")["support"].to_dict() == rows["label"].value_counts().to_dict()
+        assert own["recall"].sum() > 1 and own["accuracy"].nunique() == 1
