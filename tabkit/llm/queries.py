@@ -46,7 +46,7 @@ def token_count_per_document(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents have the same text, and which one of them stays?"""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return exact_copies.mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_copies.copy_groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def contamination_of_documents(spark: SparkSession, root: str) -> DataFrame:

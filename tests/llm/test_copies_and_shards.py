@@ -1,9 +1,11 @@
 import random
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 
-from tabkit.llm import sharding
+from tabkit.llm import exact_copies, sharding
 from tabkit.llm.exact_copies import EXACT_COPIES_SQL, drop_copies, mark_copies
 from tabkit.llm.sharding import assign_shards
 
@@ -56,3 +58,22 @@ def test_passes_and_joins_do_not_change_the_shards(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MORE_BITS", 2)
     monkeypatch.setattr(sharding, "BROADCAST_ENTRIES", 16)
     assert sorted(assign_shards(docs, 2_000).select("doc_id", "shard").collect()) == expected
+
+
+@pytest.mark.parametrize("mark", [exact_copies.mark_copies, exact_copies.copy_groups])
+def test_copies_found_in_parts(spark, mark):
+    """Rows for three of the smallest filters; a third of them share one text."""
+    rows = [(i, None if i % 3 == 0 else f"text {i % 5000}") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    groups = {}
+    for number, text in rows:
+        groups.setdefault(text, []).append(number)
+    found = mark(docs, filter_bits=exact_copies.BITMAP_BITS).select("doc_id", "keep_id", "group_size", "kept").collect()
+    want = [(i, max(groups[x]), len(groups[x]), i == max(groups[x])) for i, x in rows]
+    assert sorted(map(tuple, found)) == want
+
+
+def test_most_unique_rows_pass_the_filter(spark):
+    docs = spark.range(2000).select(F.col("id").cast("string").alias("text")).union(spark.createDataFrame([("7",)], "text string"))
+    tested = exact_copies.find_suspects(docs, F.col("text"), exact_copies.BITMAP_BITS, "suspect").where("suspect").collect()
+    assert [r["text"] for r in tested].count("7") == 2 and len(tested) < 200
