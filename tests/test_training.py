@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabkit.models import trees
-from tabkit.plans import prepared, scoring, training, trials
+from tabkit.plans import prepared, scoring, suspects, training, trials
 from tabkit.sources.tables import read_adverts
 
 
@@ -94,3 +94,16 @@ def test_trials_judge_all_algorithms_on_the_same_rows(spark, root_small, small_m
     for _, own in found.groupby("algorithm"):
         assert own.set_index("label")["support"].to_dict() == rows["label"].value_counts().to_dict()
         assert own["recall"].sum() > 1 and own["accuracy"].nunique() == 1
+
+
+def test_suspects_are_judged_by_models_that_never_saw_them(spark, root_small, small_models):
+    rows = prepared.features_and_label(spark, root_small).toPandas()
+    found = suspects.suspect_labels(spark, root_small).toPandas()
+    assert sorted(found["index"]) == sorted(rows["index"]) and found["probability"].between(0, 1).all()
+    sizes = found.groupby(["label", "fold"]).size().unstack()
+    assert sizes.shape == (2, 5) and (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
+    means = found.groupby("label")["probability"].mean()
+    assert means[1] > means[0] + 0.1 and (found.groupby("label")["suspect"].mean() < 0.5).all()
+    other, premium = found[found["label"] == 0], found[found["label"] == 1]
+    assert (other["suspect"] == (other["probability"] >= means[1])).mean() > 0.99
+    assert (premium["suspect"] == (premium["probability"] <= means[0])).mean() > 0.99
