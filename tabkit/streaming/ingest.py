@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabkit.functions.lookup import BROADCAST_ROWS, fits
 from tabkit.sources.csv_lines import parse_lines
 from tabkit.sources.tables import ADVERT_COLUMNS, ADVERT_SCHEMA
 
@@ -39,7 +40,8 @@ def process_batch(batch: DataFrame, epoch: int, output: str) -> None:
     known = _stored_before(spark, output, "headers", epoch)
     headers = batch.where(F.col("line_no") == 0)
     files = known.select("file_id").union(headers.select("file_id")).distinct()
-    marked = batch.join(files.withColumn("has_header", F.lit(True)), "file_id", "left")
+    files = files.withColumn("has_header", F.lit(True))
+    marked = batch.join(F.broadcast(files) if fits(files, BROADCAST_ROWS) else files, "file_id", "left")
     early = F.coalesce((F.col("line_no") > 0) & F.col("file_id").isNotNull() & F.col("has_header").isNull(), F.lit(False))
     # Lines of files whose header came in an earlier batch were parsed with that batch.
     released = (

@@ -1,9 +1,8 @@
 """A current table of adverts, kept up to date while crawls and export files arrive.
 
-Every micro-batch is reduced to two crawls per advert: its greatest, and its greatest before a given
-time. They are written below a folder named by the batch's epoch with overwrite, so a replayed
-batch replaces its own output. As only the greatest crawl counts, neither the order of arrival nor
-crawls that arrive twice change the result.
+Every micro-batch is written below a folder named by its epoch with overwrite, so a replayed batch replaces
+its own output. Crawls are compared once, when all that have arrived are brought together. As only the greatest
+crawl counts, neither the order of arrival nor crawls that arrive twice change the result.
 """
 
 from __future__ import annotations
@@ -15,28 +14,34 @@ from tabkit.plans.cleaned import LATEST_CRAWL
 from tabkit.plans.raw import KEY
 from tabkit.session import new_output_path
 from tabkit.sources.tables import ADVERT_COLUMNS, ADVERT_SCHEMA, write_result
-from tabkit.streaming.ingest import start_line_ingest
+from tabkit.streaming.ingest import ingested_adverts, start_line_ingest
 
 SINCE = "2016-04-01 00:00:00"
 #: What decides between two crawls of an advert, most important first; NULL is lowest.
 CRAWL_ORDER = LATEST_CRAWL + [x for x in ADVERT_COLUMNS if x not in (KEY, *LATEST_CRAWL)]
 
 
-def keep_greatest(batch: DataFrame, epoch: int, output: str, since: str) -> None:
-    """Write each advert's ``latest`` crawl of a batch, and its latest one ``before`` the given time."""
-    crawl = F.struct(*CRAWL_ORDER)
-    known = batch.where(F.col(KEY).isNotNull() & F.col("dateCrawled").isNotNull())
-    kept = known.groupBy(KEY).agg(F.max(crawl).alias("latest"), F.max(F.when(F.col("dateCrawled") < since, crawl)).alias("before"))
-    kept.write.mode("overwrite").parquet(f"{output}/epoch={epoch}")
+def take_in(spark: SparkSession, source: str, folder: str) -> None:
+    """Take in the crawls that have arrived in ``source`` since the last call; those without a key or time are left out."""
 
+    def keep(batch: DataFrame, epoch: int) -> None:
+        known = batch.where(F.col(KEY).isNotNull() & F.col("dateCrawled").isNotNull())
+        known.write.mode("overwrite").parquet(f"{folder}/crawls/epoch={epoch}")
 
-def take_in(spark: SparkSession, source: str, folder: str, since: str) -> None:
-    """Take in the crawls that have arrived in ``source`` since the last call."""
-    crawls = spark.readStream.schema(ADVERT_SCHEMA).parquet(source)
-    writer = crawls.writeStream.foreachBatch(lambda batch, epoch: keep_greatest(batch, epoch, f"{folder}/crawls", since))
+    writer = spark.readStream.schema(ADVERT_SCHEMA).parquet(source).writeStream.foreachBatch(keep)
     writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
+def greatest_crawls(crawls: DataFrame, since: str) -> DataFrame:
+    """Each advert's greatest crawl (``latest``) and its greatest one ``before`` the given time.
+
+    A crawl takes part in one of two maxima only, as any crawl since that time is greater than all before it.
+    """
+    crawl, early = F.struct(*CRAWL_ORDER), F.col("dateCrawled") < since
+    both = crawls.groupBy(KEY).agg(F.max(F.when(early, crawl)).alias("before"), F.max(F.when(~early, crawl)).alias("after"))
+    return both.select(KEY, "before", F.coalesce("after", "before").alias("latest"))
+
+
 def refresh(spark: SparkSession, adverts: str, lines: str, folder: str, since: str = SINCE) -> DataFrame:
     """Take in new files of crawled ``adverts`` and of CSV export ``lines``; return the current adverts.
 
@@ -47,10 +52,10 @@ def refresh(spark: SparkSession, adverts: str, lines: str, folder: str, since: s
     if that crawl differs in its times only, else ``changed``. Crawls without a key or time are left out.
     """
     start_line_ingest(spark, lines, f"{folder}/exports", f"{folder}/exports_checkpoint").awaitTermination()
-    take_in(spark, adverts, f"{folder}/stored", since)
-    take_in(spark, f"{folder}/exports/adverts", f"{folder}/exported", since)
-    parts = [spark.read.parquet(f"{folder}/{x}/crawls") for x in ("stored", "exported")]
-    both = parts[0].unionByName(parts[1]).groupBy(KEY).agg(F.max("latest").alias("latest"), F.max("before").alias("before"))
+    take_in(spark, adverts, f"{folder}/stored")
+    stored = spark.read.schema(ADVERT_SCHEMA).parquet(f"{folder}/stored/crawls").select(*ADVERT_COLUMNS)
+    exported = ingested_adverts(spark, f"{folder}/exports").where(F.col(KEY).isNotNull() & F.col("dateCrawled").isNotNull())
+    both = greatest_crawls(stored.unionByName(exported), since)
     compared = [x for x in CRAWL_ORDER if x not in ("dateCrawled", "lastSeen")]
     same = F.struct(*[F.col(f"latest.{x}") for x in compared]).eqNullSafe(F.struct(*[F.col(f"before.{x}") for x in compared]))
     status = F.when(F.col("before").isNull(), "new").when(same, "unchanged").otherwise("changed")

@@ -45,3 +45,14 @@ def test_current_adverts(spark, sf):
         lines.where("line_no >= 0" if part == "true" else "false").write.mode("append").parquet(f"{folder}/lines")
         current = refresh.refresh(spark, f"{folder}/adverts", f"{folder}/lines", f"{folder}/state", since)
     assert sorted(map(tuple, current.collect()), key=str) == want
+
+
+def test_each_crawl_is_kept_once(spark, root_small):
+    folder = new_output_path(spark, "arrivals")
+    adverts = read_adverts(spark, root_small).limit(300).checkpoint()
+    adverts.write.parquet(f"{folder}/adverts")
+    read_table(spark, root_small, "advert_lines").limit(0).write.parquet(f"{folder}/lines")
+    refresh.refresh(spark, f"{folder}/adverts", f"{folder}/lines", f"{folder}/state")
+    kept = spark.read.parquet(f"{folder}/state/stored/crawls").drop("epoch")
+    assert sorted(map(tuple, kept.select(*adverts.columns).collect()), key=str) == sorted(map(tuple, adverts.collect()), key=str)
+    assert kept.columns == adverts.columns
