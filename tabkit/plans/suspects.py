@@ -34,13 +34,12 @@ def _fold_model(rows: DataFrame, fold: int, seed: int):
     weight = imbalance_ratio(train, "label").first()["ratio"]
     if weight is None:
         raise ValueError("no premium adverts to learn from")
-    for rounds in training.BOOST_ROUNDS:
-        key = trees.files_key(rows, "without fold", fold)
-        model, path = trees.fit_boosted(train, weight, training.BOOST_DEPTH, rounds, training.BOOST_STEP, seed, data_key=key)
-        errors = trees.round_errors(others.where(check).withColumn("split", F.lit("check")), trees.tree_arrays(rows.sparkSession, path), model.treeWeights)
-        best, stop, _ = trees.early_stop([(r["round"], r["error"]) for r in errors.collect()], training.PATIENCE)
-        if stop - best >= training.PATIENCE:
-            break
+    model, path = trees.fit_boosted(
+        train, weight, training.BOOST_DEPTH, max(training.BOOST_ROUNDS), training.BOOST_STEP, seed,
+        data_key=trees.files_key(rows, "without fold", fold), check=others.where(check), patience=training.PATIENCE,
+    )
+    errors = trees.saved_errors(rows.sparkSession, path).where(F.col("split") == "validation").collect()
+    best, _, _ = trees.early_stop([(r["round"], r["error"]) for r in errors], training.PATIENCE)
     return trees.saved_first_rounds(rows.sparkSession, model, path, best + 1)[0]
 
 
